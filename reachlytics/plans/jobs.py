@@ -291,3 +291,129 @@ def offer_history_intervals(spark, data_dir, table="offer_snapshots"):
 def offer_daily_churn(spark, data_dir, table="offer_snapshots"):
     """Pairs added, removed and kept per loaded day."""
     return part.offer_daily_churn(read_table(spark, data_dir, table))
+
+
+# --- contact pressure, attribution and audience -------------------------------------------------
+
+from ..operators import attribution as attr
+from ..operators import audience as aud
+from ..operators import pressure as pr
+from ..operators import quality as qual
+from . import maintenance as mnt
+
+
+def client_daily_pressure(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Contacts per client and day, and in the 31 and 91 days ending that day."""
+    return pr.client_daily_pressure(_period(spark, data_dir, as_of))
+
+
+def over_contacted_clients(spark, data_dir, as_of=DEFAULT_AS_OF, min_contacts=8):
+    """Clients who reached ``min_contacts`` contacts within a 31-day span."""
+    return pr.over_contacted_clients(_period(spark, data_dir, as_of), min_contacts)
+
+
+def frequency_cap_breaches(spark, data_dir, as_of=DEFAULT_AS_OF, cap=3, days=7):
+    """Per channel: client-days over a cap of ``cap`` contacts in ``days`` days."""
+    return pr.frequency_cap_breaches(_period(spark, data_dir, as_of), cap, days)
+
+
+def client_contact_bursts(spark, data_dir, as_of=DEFAULT_AS_OF, gap_days=7):
+    """Bursts of contacts per client separated by more than ``gap_days`` quiet days."""
+    return pr.client_contact_bursts(_period(spark, data_dir, as_of), gap_days)
+
+
+def contact_gap_distribution(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Contacts and response rate by channel and gap since the previous contact."""
+    return pr.contact_gap_distribution(contact_frequency(spark, data_dir, as_of))
+
+
+def last_touch_attribution(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Conversions and revenue credited to the campaigns of the last touch day."""
+    return attr.last_touch_attribution(_period(spark, data_dir, as_of))
+
+
+def linear_touch_attribution(spark, data_dir, as_of=DEFAULT_AS_OF, days=30):
+    """Conversions and revenue split equally over the touches of the previous ``days`` days."""
+    return attr.linear_touch_attribution(_period(spark, data_dir, as_of), days)
+
+
+def response_latency_distribution(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Distribution of days from contact to response per channel."""
+    return aud.response_latency_distribution(_period(spark, data_dir, as_of))
+
+
+def campaign_overlap(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Clients shared by each pair of campaigns."""
+    return aud.campaign_overlap(_period(spark, data_dir, as_of))
+
+
+def channel_mix_per_client(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Clients grouped by the exact set of channels that reached them."""
+    return aud.channel_mix_per_client(_period(spark, data_dir, as_of))
+
+
+def cohort_response_by_first_month(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Monthly activity and response of cohorts by month of first contact."""
+    return aud.cohort_response_by_first_month(_period(spark, data_dir, as_of))
+
+
+def treatment_window_outcomes(spark, data_dir, window_days=14):
+    """Per treatment channel: treatments followed by a logged response within ``window_days`` days."""
+    return aud.treatment_window_outcomes(read_table(spark, data_dir, "offer_treatments"), _log(spark, data_dir), window_days)
+
+
+# --- data quality and table maintenance ---------------------------------------------------------
+
+
+def deployment_quality_summary(spark, data_dir):
+    """Rows failing each named data-quality check."""
+    return qual.deployment_quality_summary(_log(spark, data_dir))
+
+
+def quarantine_deployments(spark, data_dir, out=None):
+    """Quarantined rows with the checks they fail (passing rows are written as the clean table)."""
+    return mnt.quarantine(_log(spark, data_dir), out or job_dir(spark, "quarantine_deployments"))
+
+
+def duplicate_tactic_report(spark, data_dir):
+    """Deployment ids found in more than one row and how the copies differ."""
+    return qual.duplicate_tactic_report(_log(spark, data_dir))
+
+
+def late_arrival_report(spark, data_dir, late_days=7):
+    """Per contact month: rows, late rows and the spread of load delays."""
+    return qual.late_arrival_report(_log(spark, data_dir), late_days)
+
+
+def clean_deployments(spark, data_dir, out=None):
+    """The log without exact repeats and with only the latest version of each deployment."""
+    return mnt.clean(_log(spark, data_dir), out or job_dir(spark, "clean_deployments"))
+
+
+def apply_outcome_updates(spark, data_dir, table=None):
+    """The log with the latest outcome correction of each deployment applied, stored at ``table``."""
+    table = table or job_dir(spark, "apply_outcome_updates", "deployments")
+    report = job_dir(spark, "apply_outcome_updates", "unmatched")
+    return mnt.merge_outcome_updates(_log(spark, data_dir), read_table(spark, data_dir, "outcome_updates"), table, report)
+
+
+def ingest_deployment_feed(spark, data_dir, out=None):
+    """Typed rows parsed from the raw CSV export lines (bad lines quarantined alongside)."""
+    return mnt.ingest_feed(read_table(spark, data_dir, "deployment_feed"), out or job_dir(spark, "ingest_deployment_feed"))
+
+
+def deployment_feed_rejects(spark, data_dir):
+    """Export lines that do not fit the schema, with the reason."""
+    from ..operators.feed import feed_rejects
+
+    return feed_rejects(read_table(spark, data_dir, "deployment_feed"))
+
+
+def write_monthly_deployments(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
+    """Write the period rows partitioned by month and report rows per month."""
+    return mnt.write_monthly(_log(spark, data_dir), out or job_dir(spark, "write_monthly_deployments"), as_of)
+
+
+def refresh_monthly_trends(spark, data_dir, as_of=DEFAULT_AS_OF, state=None):
+    """Monthly trends kept up to date incrementally from the rows loaded since the last run."""
+    return mnt.refresh_monthly_trends(_log(spark, data_dir), state or job_dir(spark, "refresh_monthly_trends"), as_of)
