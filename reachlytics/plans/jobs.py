@@ -417,3 +417,71 @@ def write_monthly_deployments(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
 def refresh_monthly_trends(spark, data_dir, as_of=DEFAULT_AS_OF, state=None):
     """Monthly trends kept up to date incrementally from the rows loaded since the last run."""
     return mnt.refresh_monthly_trends(_log(spark, data_dir), state or job_dir(spark, "refresh_monthly_trends"), as_of)
+
+
+# --- approximate answers for very large logs ----------------------------------------------------
+
+from ..operators import sketches as sk
+
+
+def approx_unique_clients_by_campaign_month(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Estimated distinct clients per campaign and month."""
+    return sk.approx_unique_clients_by_campaign_month(_period(spark, data_dir, as_of))
+
+
+def approx_daily_unique_clients(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Estimated distinct clients per contact day and channel."""
+    return sk.approx_daily_unique_clients(_period(spark, data_dir, as_of))
+
+
+def approx_response_days_quantiles(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Approximate median, 90th and 99th percentile of days to respond per channel."""
+    return sk.approx_response_days_quantiles(_period(spark, data_dir, as_of))
+
+
+def approx_heavy_contact_clients(spark, data_dir, as_of=DEFAULT_AS_OF, share=0.001):
+    """Clients holding at least ``share`` of all period contacts."""
+    return sk.approx_heavy_contact_clients(_period(spark, data_dir, as_of), share)
+
+
+def approx_partition_overlap(spark, data_dir, table="offer_snapshots", old_date=OLD_DATE, new_date=NEW_DATE,
+                             keys: Sequence[str] = part.DEFAULT_KEYS):
+    """Sketch estimates of the partition comparison counts with the verdict."""
+    old, new = _sides(spark, data_dir, table, old_date, new_date)
+    return sk.approx_partition_overlap(old, new, keys)
+
+
+# --- models and the SQL reports -----------------------------------------------------------------
+
+from ..operators import models as mdl
+from . import sql_reports as sqlrep
+
+
+def client_kmeans_segments(spark, data_dir, as_of=DEFAULT_AS_OF, k=5):
+    """Clients clustered by standardized response, conversion and revenue per contact."""
+    return mdl.client_kmeans_segments(client_engagement(spark, data_dir, as_of), k=k)
+
+
+def frequency_response_curve(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Per channel, the non-increasing response-rate curve over recent contact counts."""
+    return mdl.frequency_response_curve(contact_frequency(spark, data_dir, as_of))
+
+
+def response_propensity_model(spark, data_dir, as_of=DEFAULT_AS_OF, cutoff="2025-05-31"):
+    """Response probability of contacts after ``cutoff`` from a model trained on earlier contacts."""
+    return mdl.response_propensity_model(contact_frequency(spark, data_dir, as_of), cutoff)
+
+
+def client_conversion_propensity(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Conversion probability per client for the last 90 days of the period."""
+    return mdl.client_conversion_propensity(_period(spark, data_dir, as_of), as_of)
+
+
+def optimal_frequency_bootstrap(spark, data_dir, as_of=DEFAULT_AS_OF, replicates=200):
+    """Resampled intervals of conversion rate and revenue per channel and contact count."""
+    return mdl.optimal_frequency_bootstrap(contact_frequency(spark, data_dir, as_of), replicates=replicates)
+
+
+def campaign_sql_reports(spark, data_dir, as_of=DEFAULT_AS_OF, report="executive_summary"):
+    """The analyses as session views and the SQL report queries; returns one report."""
+    return sqlrep.campaign_sql_reports(_log(spark, data_dir), as_of)[report]
