@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import year_month
-from ..functions.metrics import money_avg, money_ratio, money_sum, r1, r2
+from ..functions.metrics import money_ratio, money_sum, r1, r2
 
 CAMPAIGN_GRAIN = ("campaign_id", "campaign_name", "channel", "offer_type")
 
@@ -38,24 +38,40 @@ def campaign_performance(
     """
     if count not in ("rows", "ids"):
         raise ValueError("count must be 'rows' or 'ids'")
-    scale = 100.0 if percent else 1.0
-    rnd2 = r2 if rounded else (lambda c: c)
-    rnd1 = r1 if rounded else (lambda c: c)
     n = F.count(F.lit(1)) if count == "rows" else F.count(F.col("tactic_id"))
     deployments = F.count_distinct("tactic_id") if count == "rows" else F.count(F.col("tactic_id"))
-    resp_days = F.when(F.col("response_flag") == 1, F.datediff("response_date", "deployment_date"))
-    conv_days = F.when(F.col("conversion_flag") == 1, F.datediff("conversion_date", "deployment_date"))
     g = dep.groupBy(*grain).agg(
         n.alias("_n"),
         deployments.alias("total_deployments"),
         F.count_distinct("client_id").alias("unique_clients"),
+        *performance_sums(),
+    )
+    return finish_campaign_performance(g, grain, percent, rounded)
+
+
+def performance_sums() -> list:
+    """Mergeable per-group sums behind the funnel metrics (sums of partial sums give the total)."""
+    resp_days = F.when(F.col("response_flag") == 1, F.datediff("response_date", "deployment_date"))
+    conv_days = F.when(F.col("conversion_flag") == 1, F.datediff("conversion_date", "deployment_date"))
+    return [
         F.sum("response_flag").alias("total_responses"),
         F.sum("conversion_flag").alias("total_conversions"),
         money_sum("revenue").alias("total_revenue"),
-        money_avg("revenue").alias("_avg_rev"),
-        F.avg(resp_days).alias("_resp_days"),
-        F.avg(conv_days).alias("_conv_days"),
-    )
+        F.count("revenue").alias("_rev_n"),
+        F.sum(resp_days).alias("_resp_days"),
+        F.count(resp_days).alias("_resp_n"),
+        F.sum(conv_days).alias("_conv_days"),
+        F.count(conv_days).alias("_conv_n"),
+    ]
+
+
+def finish_campaign_performance(
+    g: DataFrame, grain: Sequence[str] = CAMPAIGN_GRAIN, percent: bool = True, rounded: bool = True
+) -> DataFrame:
+    """Funnel metrics from per-group counts (``_n``, distinct counts) and ``performance_sums``."""
+    scale = 100.0 if percent else 1.0
+    rnd2 = r2 if rounded else (lambda c: c)
+    rnd1 = r1 if rounded else (lambda c: c)
     R, C, V, N = (F.col(c) for c in ("total_responses", "total_conversions", "total_revenue", "_n"))
     return g.select(
         *grain,
@@ -67,10 +83,10 @@ def campaign_performance(
         rnd2(F.try_divide(F.lit(scale) * R, N.cast("double"))).alias("response_rate"),
         rnd2(F.try_divide(F.lit(scale) * C, N.cast("double"))).alias("conversion_rate"),
         rnd2(F.try_divide(F.lit(scale) * C, R.cast("double"))).alias("response_to_conversion_rate"),
-        rnd2(F.col("_avg_rev")).cast("double").alias("avg_revenue_per_deployment"),
+        rnd2(money_ratio(V, "_rev_n")).cast("double").alias("avg_revenue_per_deployment"),
         rnd2(money_ratio(V, "unique_clients")).cast("double").alias("revenue_per_client"),
-        rnd1(F.col("_resp_days")).alias("avg_days_to_response"),
-        rnd1(F.col("_conv_days")).alias("avg_days_to_conversion"),
+        rnd1(F.try_divide(F.col("_resp_days").cast("double"), F.col("_resp_n").cast("double"))).alias("avg_days_to_response"),
+        rnd1(F.try_divide(F.col("_conv_days").cast("double"), F.col("_conv_n").cast("double"))).alias("avg_days_to_conversion"),
     )
 
 

@@ -83,18 +83,31 @@ def client_engagement(
     """
     if score not in ("capped", "linear"):
         raise ValueError("score must be 'capped' or 'linear'")
-    day = to_date(as_of)
-    scale = 100.0 if percent else 1.0
-    rnd = r2 if rounded else (lambda c: c)
     n = F.count(F.lit(1)) if count == "rows" else F.count(F.col("tactic_id"))
-    g = dep.groupBy("client_id").agg(
-        n.alias("total_contacts"),
+    g = dep.groupBy("client_id").agg(n.alias("total_contacts"), *engagement_sums())
+    return finish_client_engagement(g, as_of, score, percent, rounded)
+
+
+def engagement_sums() -> list:
+    """Mergeable per-client aggregates behind the engagement metrics."""
+    return [
         F.sum("response_flag").alias("total_responses"),
         F.sum("conversion_flag").alias("total_conversions"),
         money_sum("revenue").alias("total_revenue"),
         F.min("deployment_date").alias("first_contact_date"),
         F.max("deployment_date").alias("last_contact_date"),
-    )
+    ]
+
+
+def finish_client_engagement(
+    g: DataFrame, as_of=DEFAULT_AS_OF, score: str = "capped", percent: bool = True, rounded: bool = True
+) -> DataFrame:
+    """Engagement metrics and score from per-client ``total_contacts`` and ``engagement_sums``."""
+    if score not in ("capped", "linear"):
+        raise ValueError("score must be 'capped' or 'linear'")
+    day = to_date(as_of)
+    scale = 100.0 if percent else 1.0
+    rnd = r2 if rounded else (lambda c: c)
     N, R, C, V = (F.col(c) for c in ("total_contacts", "total_responses", "total_conversions", "total_revenue"))
     g = g.select(
         "client_id",
