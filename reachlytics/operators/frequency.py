@@ -27,6 +27,38 @@ from ..schema import DEPLOYMENT_COLUMNS
 
 DEFAULT_WINDOWS = (30, 60, 90)
 
+# A (client, day) with this many rows or more is ranked by a distributed sort
+# instead of inside one window task.
+HOT_DAY_ROWS = 2_000_000
+
+
+def daily_counts(keyed: DataFrame, date_col: str = "deployment_date") -> DataFrame:
+    """Rows per (client key, day); the partial aggregate runs before the shuffle."""
+    return keyed.groupBy("_ck", "_cn", date_col).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _hot_positions(rows: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
+    """Positions inside very large (client, day) groups without putting a group in one task.
+
+    A range-partitioned sort splits each group over several partitions; the
+    sorted rows are checkpointed with their partition number so both uses
+    below see the same split.  A row's position is its rank inside its
+    partition's piece plus the sizes of the group's pieces in earlier
+    partitions (a window over one row per piece, bounded by the partition
+    count).
+    """
+    from ..sources.workspace import cut_lineage
+
+    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n_parts, *[F.col(g) for g in group], *order)
+    pieces = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
+    local = pieces.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order)))
+    sizes = pieces.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *group, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    placed = local.join(offsets, ["_pid", *group], "inner")
+    return placed.withColumn("_pos", (F.col("_local") + F.col("_offset")).cast("int")).drop("_pid", "_local", "_offset")
+
 
 def _timeline_order(df: DataFrame, date_col: str, id_col: str) -> list[Column]:
     """Total order of a client's rows on one day: id ascending with NULL last, then every other column."""
@@ -43,6 +75,7 @@ def contact_frequency(
     client_col: str = "client_id",
     date_col: str = "deployment_date",
     id_col: str = "tactic_id",
+    hot_day_rows: int | None = HOT_DAY_ROWS,
 ) -> DataFrame:
     """Add to each contact the gap since the client's previous contact, its sequence number
     and rolling contact counts.
@@ -59,6 +92,11 @@ def contact_frequency(
     placed on any timeline and drop.  When ``report_from``/``report_to`` are
     given the features are computed over every input row but only rows dated
     in that range are returned (full-history features for a period).
+
+    A (client, day) with at least ``hot_day_rows`` rows is too big for one
+    task: its rows are ranked by a range-partitioned sort instead (see
+    ``_hot_positions``).  Finding such days takes one aggregate over the
+    (client, day) counts, whose result is bounded by rows / ``hot_day_rows``.
     """
     if count not in ("rows", "ids"):
         raise ValueError("count must be 'rows' or 'ids'")
@@ -96,9 +134,24 @@ def contact_frequency(
             cond = c2 if cond is None else cond & c2
         keyed = keyed.where(cond)
 
-    same_day = Window.partitionBy("_ck", "_cn", date_col).orderBy(*_timeline_order(base, date_col, id_col))
-    positioned = keyed.withColumn("_pos", F.row_number().over(same_day))
-    joined = positioned.join(daily, ["_ck", "_cn", date_col], "inner")
+    order = _timeline_order(base, date_col, id_col)
+    group = ["_ck", "_cn", date_col]
+    hot = []
+    if hot_day_rows:
+        hot = [tuple(r) for r in daily_counts(keyed, date_col).where(F.col("_n") >= int(hot_day_rows)).select(*group).collect()]
+    if hot:
+        hot_df = F.broadcast(keyed.sparkSession.createDataFrame(hot, keyed.select(*group).schema))
+        cold_rows = keyed.join(hot_df, group, "left_anti")
+        hot_rows = keyed.join(hot_df, group, "left_semi")
+        same_day = Window.partitionBy(*group).orderBy(*order)
+        cold = cold_rows.withColumn("_pos", F.row_number().over(same_day)).join(
+            daily.join(hot_df, group, "left_anti"), group, "inner"
+        )
+        hot_part = _hot_positions(hot_rows, group, order).join(F.broadcast(daily.join(hot_df, group, "left_semi")), group, "inner")
+        joined = cold.unionByName(hot_part.select(*cold.columns))
+    else:
+        same_day = Window.partitionBy(*group).orderBy(*order)
+        joined = keyed.withColumn("_pos", F.row_number().over(same_day)).join(daily, group, "inner")
     out = [F.col(c) for c in cols] + [
         F.when(F.col("_pos") > 1, F.lit(0))
         .otherwise(F.datediff(F.col(date_col), F.col("_prev_day")))

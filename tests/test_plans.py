@@ -77,3 +77,9 @@ def test_results_do_not_depend_on_partitioning(period):
     a = rows_of(fq.contact_frequency(period))
     b = rows_of(fq.contact_frequency(period.repartition(7, "campaign_id")))
     assert Counter(a) == Counter(b)
+
+
+def test_hot_client_days_take_the_distributed_path(period):
+    plain = rows_of(fq.contact_frequency(period))
+    split = rows_of(fq.contact_frequency(period, hot_day_rows=3))
+    assert Counter(plain) == Counter(split)
