@@ -100,3 +100,24 @@ def treatment_window_outcomes(treatments: DataFrame, dep: DataFrame, window_days
         F.count_if(F.coalesce(F.col("_followed"), F.lit(False))).cast("bigint").alias("followed"),
     )
     return g.withColumn("follow_rate", r2(F.try_divide(F.lit(100.0) * F.col("followed"), F.col("treatments").cast("double"))))
+
+
+def response_by_weekday(dep: DataFrame) -> DataFrame:
+    """Per channel and weekday of contact (1 = Sunday .. 7 = Saturday): contacts and outcome rates.
+
+    Tells which days a channel's contacts are answered; one partial aggregate.
+    """
+    g = dep.groupBy("channel", F.dayofweek("deployment_date").alias("weekday")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("contacts"),
+        F.sum("response_flag").alias("_r"),
+        F.count("response_flag").alias("_rm"),
+        F.sum("conversion_flag").alias("_c"),
+        F.count("conversion_flag").alias("_cm"),
+    )
+    return g.select(
+        "channel",
+        F.col("weekday").cast("int").alias("weekday"),
+        "contacts",
+        r2(F.try_divide(F.lit(100.0) * F.col("_r"), F.col("_rm").cast("double"))).alias("response_rate"),
+        r2(F.try_divide(F.lit(100.0) * F.col("_c"), F.col("_cm").cast("double"))).alias("conversion_rate"),
+    )

@@ -485,3 +485,8 @@ def optimal_frequency_bootstrap(spark, data_dir, as_of=DEFAULT_AS_OF, replicates
 def campaign_sql_reports(spark, data_dir, as_of=DEFAULT_AS_OF, report="executive_summary"):
     """The analyses as session views and the SQL report queries; returns one report."""
     return sqlrep.campaign_sql_reports(_log(spark, data_dir), as_of)[report]
+
+
+def response_by_weekday(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Contacts, response and conversion rates per channel and weekday of contact."""
+    return aud.response_by_weekday(_period(spark, data_dir, as_of))
