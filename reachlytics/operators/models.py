@@ -54,23 +54,6 @@ def client_kmeans_segments(engagement: DataFrame, k: int = 5, seed: int = 7, max
     return j.select("client_id", "cluster", dist.alias("distance"))
 
 
-def _pava_decreasing(y: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Weighted least-squares non-increasing fit (pool adjacent violators)."""
-    vals, wts, sizes = [], [], []
-    for yi, wi in zip(y, w):
-        vals.append(float(yi))
-        wts.append(float(wi))
-        sizes.append(1)
-        while len(vals) > 1 and vals[-2] < vals[-1]:
-            v2, w2, s2 = vals.pop(), wts.pop(), sizes.pop()
-            v1, w1, s1 = vals.pop(), wts.pop(), sizes.pop()
-            wsum = w1 + w2
-            vals.append((v1 * w1 + v2 * w2) / wsum)
-            wts.append(wsum)
-            sizes.append(s1 + s2)
-    return np.repeat(vals, sizes)
-
-
 def frequency_response_curve(freq: DataFrame, window: int = 30) -> DataFrame:
     """Per channel, the best non-increasing response-rate curve over recent contact counts.
 
@@ -85,8 +68,21 @@ def frequency_response_curve(freq: DataFrame, window: int = 30) -> DataFrame:
     )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Weighted least-squares non-increasing fit by pooling adjacent violators.
+        # Defined here so it travels to the Python workers with the job.
         pdf = pdf.sort_values(bucket)
-        pdf["fitted_rate"] = _pava_decreasing(pdf["observed_rate"].to_numpy(), pdf["rows"].to_numpy())
+        vals, wts, sizes = [], [], []
+        for yi, wi in zip(pdf["observed_rate"].to_numpy(), pdf["rows"].to_numpy()):
+            vals.append(float(yi))
+            wts.append(float(wi))
+            sizes.append(1)
+            while len(vals) > 1 and vals[-2] < vals[-1]:
+                v2, w2, s2 = vals.pop(), wts.pop(), sizes.pop()
+                v1, w1, s1 = vals.pop(), wts.pop(), sizes.pop()
+                vals.append((v1 * w1 + v2 * w2) / (w1 + w2))
+                wts.append(w1 + w2)
+                sizes.append(s1 + s2)
+        pdf["fitted_rate"] = np.repeat(vals, sizes)
         return pdf[["channel", bucket, "rows", "observed_rate", "fitted_rate"]]
 
     schema = f"channel string, {bucket} bigint, rows bigint, observed_rate double, fitted_rate double"

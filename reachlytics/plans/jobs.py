@@ -9,6 +9,8 @@ tables put them in the session's shared job folder (see
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -416,7 +418,10 @@ def write_monthly_deployments(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
 
 def refresh_monthly_trends(spark, data_dir, as_of=DEFAULT_AS_OF, state=None):
     """Monthly trends kept up to date incrementally from the rows loaded since the last run."""
-    return mnt.refresh_monthly_trends(_log(spark, data_dir), state or job_dir(spark, "refresh_monthly_trends"), as_of)
+    if state is None:
+        # One stored state per data folder, so runs over different data never mix.
+        state = job_dir(spark, "refresh_monthly_trends", hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16])
+    return mnt.refresh_monthly_trends(_log(spark, data_dir), state, as_of)
 
 
 # --- approximate answers for very large logs ----------------------------------------------------
