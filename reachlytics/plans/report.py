@@ -17,6 +17,22 @@ from ..sources.sinks import write_result, write_text
 
 DEFAULT_TITLE = "Campaign Performance Executive Summary"
 
+# Columns of the log the report's analyses read; only these are kept while it runs.
+REPORT_INPUT_COLUMNS = (
+    "tactic_id",
+    "client_id",
+    "campaign_id",
+    "campaign_name",
+    "deployment_date",
+    "channel",
+    "offer_type",
+    "response_flag",
+    "response_date",
+    "conversion_flag",
+    "conversion_date",
+    "revenue",
+)
+
 # Tables the report job writes, in the order it writes them.
 REPORT_TABLES = ("campaign_performance", "frequency_impact", "client_segments", "optimal_frequency", "monthly_trends")
 
@@ -128,14 +144,15 @@ def campaign_report(
 ) -> DataFrame:
     """Run the whole report over a contact log and write it under ``out``; return the summary row.
 
-    The period rows (only the columns the analyses use) and the per-contact
+    The period rows, cut to the twelve columns the analyses use (the long
+    creative ids and the load times are never kept), and the per-contact
     frequency features are persisted while the outputs are written, so the log
     is scanned once and the window work is done once; both are released at the
     end.  Every output is overwritten, so a rerun replaces the previous run.
     """
     if generated_at is None:
         generated_at = default_generated_at(as_of)
-    dep = analysis_window(log, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    dep = analysis_window(log, as_of).select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     freq = None
     try:
         freq = contact_frequency(dep).select(
