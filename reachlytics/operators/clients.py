@@ -202,7 +202,17 @@ def rfm_scores(dep: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     out = per
     for col_name, alias in (("recency_days", "_qr"), ("frequency", "_qf"), ("monetary", "_qm")):
         vals = per.groupBy(col_name).agg(F.count(F.lit(1)).alias("_cnt"))
-        ranked = count_below(vals, col_name, "_cnt")
+        if col_name == "monetary":
+            ranked = count_below(vals, col_name, "_cnt")
+        else:
+            # Recency takes at most one value per day of the period and a contact
+            # count at most sqrt(2 x rows) distinct values, so one ordered window
+            # over the distinct values is bounded.
+            ranked = vals.select(
+                col_name,
+                F.coalesce(F.sum("_cnt").over(Window.orderBy(col_name).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_below"),
+                F.sum("_cnt").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+            )
         q = (F.lit(1) + F.floor(F.lit(5) * F.col("_below") / F.col("_total"))).cast("int")
         out = out.join(ranked.select(col_name, q.alias(alias)), col_name, "left")
     return out.select(
