@@ -2,10 +2,10 @@
 whether a table is reloaded as full snapshots or appended to, then read it
 accordingly.
 
-The reference pattern compares two partitions with ``intersect`` and two
-``subtract`` calls, i.e. three joins and four scans.  Here both sides are tagged
-and unioned, grouped once by key (partial aggregation collapses a hot key before
-the shuffle) and counted in the same pass.  Per-day comparisons over a whole
+Comparing two partitions with ``intersect`` and two ``subtract`` calls costs
+three joins and four scans.  Here both sides are tagged and unioned, grouped
+once by key (partial aggregation collapses a hot key before the shuffle) and
+counted in the same pass.  Per-day comparisons over a whole
 table use one window per key ordered by day, whose partitions are bounded by the
 number of load days.
 """
