@@ -22,8 +22,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.metrics import money_avg, pct, r2
-from ..schema import DEPLOYMENT_COLUMNS
+from ..functions.metrics import money_avg, r2
 
 DEFAULT_WINDOWS = (30, 60, 90)
 
@@ -301,16 +300,3 @@ def top_frequencies(optimal: DataFrame, k: int = 10, window: int = 30) -> DataFr
     return optimal.orderBy(
         F.col("avg_revenue").desc_nulls_last(), F.col("channel").asc_nulls_first(), F.col(bucket).asc()
     ).limit(int(k))
-
-
-__all__ = [
-    "DEFAULT_WINDOWS",
-    "DEPLOYMENT_COLUMNS",
-    "attach_outcomes",
-    "best_frequency",
-    "contact_frequency",
-    "frequency_impact",
-    "optimal_frequency",
-    "pct",
-    "top_frequencies",
-]

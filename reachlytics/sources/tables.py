@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import to_date
-from ..schema import DEPLOYMENT_COLUMNS, deployment_schema, log_schema
+from ..schema import deployment_schema, log_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -84,16 +84,3 @@ def read_partition(
 def dated_partition(df: DataFrame, value, column: str = "effect_date") -> DataFrame:
     """The rows of an already loaded dated table that belong to one partition."""
     return df.where(F.col(column) == F.lit(to_date(value)))
-
-
-__all__ = [
-    "DEPLOYMENT_COLUMNS",
-    "conform_deployments",
-    "dated_partition",
-    "read_deployments_catalog",
-    "read_deployments_csv",
-    "read_deployments_table",
-    "read_partition",
-    "read_table",
-    "table_path",
-]
