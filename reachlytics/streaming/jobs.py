@@ -10,9 +10,9 @@ a failure leaves the tables as they were.
 * stream_daily_channel_counts, stream_client_engagement, stream_outcome_upserts
   and stream_contact_alerts keep their running aggregates in Spark's state
   store (streaming ``groupBy().agg()``);
-* stream_campaign_performance needs exact distinct counts, which a streaming
-  aggregate cannot keep, so it stores the distinct (group, id) pairs itself,
-  one folder per batch, and adds only pairs not seen before;
+* stream_campaign_performance keeps exact distinct counts by de-duplicating
+  (group, id) and (group, client) pairs in the state store before the
+  streaming aggregate;
 * stream_feed_ingest and stream_load_pattern_monitor write per-batch or
   per-day partitions.
 """
@@ -76,48 +76,58 @@ def stream_campaign_performance(spark: SparkSession, source: str, out: str, chec
                                 as_of=DEFAULT_AS_OF, files_per_batch: int = 1) -> DataFrame:
     """Keep campaign performance current as contact rows land in ``source``.
 
-    State under ``out``: per-group sums in a slot table, and the distinct
-    (group, deployment id) and (group, client) pairs first seen in each batch
-    in ``out/ids/batch=N`` and ``out/clients/batch=N``.  A batch adds its
-    sums, writes the pairs not seen in earlier batches and counts them.
+    Exact distinct counts are kept by Spark's state store: the stream is split
+    into the rows themselves, the (group, deployment id) pairs and the
+    (group, client) pairs, the pairs are de-duplicated against everything seen
+    so far (``dropDuplicates``), and one streaming aggregate counts and sums the
+    three per group.  Each batch emits only the groups it changed, and the
+    small result table is rewritten from the previous one with those groups
+    replaced.
     """
     grain = list(CAMPAIGN_GRAIN)
-    sums = SlotTable(spark, f"{out}/sums")
     result = SlotTable(spark, f"{out}/result")
+    measures = ["deployment_date", "response_flag", "response_date", "conversion_flag", "conversion_date", "revenue"]
+    stream = analysis_window(file_stream(spark, source, deployment_schema(), files_per_batch), as_of)
+
+    def pairs(key: str, kind: int) -> DataFrame:
+        nulls = [F.lit(None).cast(stream.schema[m].dataType).alias(m) for m in measures]
+        return (
+            stream.where(F.col(key).isNotNull())
+            .select(*grain, F.lit(kind).alias("_kind"), F.col(key).alias("_key"), *nulls)
+            .dropDuplicates([*grain, "_kind", "_key"])
+        )
 
-    def new_pairs(period: DataFrame, key: str, path: str, batch_id: int) -> DataFrame:
-        pairs = period.where(F.col(key).isNotNull()).select(*grain, key).distinct()
-        if path_exists(spark, path):
-            seen = spark.read.parquet(path).where(F.col("batch") < batch_id).drop("batch")
-            pairs = pairs.join(seen, _null_safe_on(pairs, seen, grain) & (pairs[key] == seen[key]), "left_anti")
-        pairs.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        return spark.read.parquet(f"{path}/batch={batch_id}").groupBy(*grain).agg(F.count(F.lit(1)).alias(f"_new_{key}"))
+    rows = stream.select(*grain, F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_key"), *measures)
+    tagged = rows.unionByName(pairs("tactic_id", 1)).unionByName(pairs("client_id", 2))
+    agg = tagged.groupBy(*grain).agg(
+        F.count(F.when(F.col("_kind") == 0, F.lit(1))).alias("_n"),
+        F.count(F.when(F.col("_kind") == 1, F.lit(1))).alias("total_deployments"),
+        F.count(F.when(F.col("_kind") == 2, F.lit(1))).alias("unique_clients"),
+        *performance_sums(),
+    )
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= sums.last_batch():
+        if batch_id <= result.last_batch():
             return
-        period = analysis_window(batch, as_of)
-        part = period.groupBy(*grain).agg(F.count(F.lit(1)).alias("_n"), *performance_sums())
-        ids = new_pairs(period, "tactic_id", f"{out}/ids", batch_id)
-        clients = new_pairs(period, "client_id", f"{out}/clients", batch_id)
-        part = part.unionByName(ids, allowMissingColumns=True).unionByName(clients, allowMissingColumns=True)
-        previous = sums.read()
+        changed = finish_campaign_performance(batch.where(F.col("_n") > 0), grain)
+        previous = result.read()
         if previous is not None:
-            part = part.unionByName(previous, allowMissingColumns=True)
-        summed = [c for c in part.columns if c not in grain]
-        merged = part.groupBy(*grain).agg(*[F.sum(c).alias(c) for c in summed])
-        g = merged.select(
-            "*",
-            F.coalesce("_new_tactic_id", F.lit(0)).alias("total_deployments"),
-            F.coalesce("_new_client_id", F.lit(0)).alias("unique_clients"),
-        ).where(F.col("_n") > 0)
-        # The result is written first; committing the sums marks the batch as done.
-        result.write(finish_campaign_performance(g, grain), batch_id)
-        sums.write(merged, batch_id)
-
-    stream = file_stream(spark, source, deployment_schema(), files_per_batch)
-    run_until_caught_up(stream.writeStream.foreachBatch(body), checkpoint)
-    return result.read()
+            kept = previous.join(changed.select(*grain), _null_safe_on(previous, changed, grain), "left_anti")
+            changed = kept.unionByName(changed)
+        result.write(changed, batch_id)
+
+    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(body), checkpoint)
+    final = result.read()
+    if final is None:
+        empty = spark.createDataFrame([], deployment_schema())
+        return finish_campaign_performance(
+            empty.groupBy(*grain).agg(
+                F.count(F.lit(1)).alias("_n"), F.count(F.lit(1)).alias("total_deployments"),
+                F.count(F.lit(1)).alias("unique_clients"), *performance_sums()
+            ),
+            grain,
+        )
+    return final
 
 
 # --- daily channel counts ------------------------------------------------------------------------
