@@ -27,31 +27,58 @@ from ..functions.metrics import r2
 KMEANS_FEATURES = ("response_rate", "conversion_rate", "revenue_per_contact")
 
 
-def client_kmeans_segments(engagement: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 200) -> DataFrame:
+def _nearest(centres: list[tuple[float, ...]], dims: int):
+    """Cluster number of the nearest centre (first on ties) and the distance to it, as columns."""
+    dist2 = [sum((F.col(f"_z{j}") - F.lit(float(c[j]))) ** 2 for j in range(dims)) for c in centres]
+    best = F.least(*dist2) if len(dist2) > 1 else dist2[0]
+    cluster = None
+    for i in reversed(range(len(dist2))):
+        cluster = F.when(dist2[i] == best, F.lit(i)) if cluster is None else F.when(dist2[i] == best, F.lit(i)).otherwise(cluster)
+    return cluster.cast("int"), F.sqrt(best)
+
+
+def client_kmeans_segments(engagement: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 200, polish_iter: int = 100) -> DataFrame:
     """Cluster clients by standardized response rate, conversion rate and revenue per contact.
 
     Features are z-scores over the clients (population standard deviation,
-    0 when it is 0; NULL counts as 0).  MLlib k-means runs with zero tolerance,
-    so it stops only when no centre moves; the reported distance is to the
-    mean of the client's cluster, computed from the final assignment.
+    0 when it is 0; NULL counts as 0).  MLlib k-means (k-means|| start) finds
+    the clusters; Lloyd steps then run until no centre moves, so the result is
+    a fixed point: each centre is the mean of its members and every client sits
+    with its nearest centre.  Each step is one aggregate over the clients; only
+    the k centres come back to the driver.
     """
     e = engagement.where(F.col("client_id").isNotNull()).select(
         "client_id", *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in KMEANS_FEATURES]
     )
     stats = e.agg(*[F.avg(c).alias(f"_m_{c}") for c in KMEANS_FEATURES], *[F.stddev_pop(c).alias(f"_s_{c}") for c in KMEANS_FEATURES]).first()
+    dims = len(KMEANS_FEATURES)
     z = []
     for c in KMEANS_FEATURES:
         m, s = stats[f"_m_{c}"] or 0.0, stats[f"_s_{c}"] or 0.0
         z.append((F.col(c) - F.lit(m)) / F.lit(s) if s > 0 else F.lit(0.0))
-    zdf = e.select("client_id", *[x.alias(f"_z{i}") for i, x in enumerate(z)])
-    vec = VectorAssembler(inputCols=[f"_z{i}" for i in range(len(z))], outputCol="features").transform(zdf)
-    distinct_points = zdf.select(*[f"_z{i}" for i in range(len(z))]).distinct().limit(int(k)).count()
-    model = KMeans(k=min(int(k), max(distinct_points, 1)), seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vec)
-    assigned = model.transform(vec).select("client_id", *[f"_z{i}" for i in range(len(z))], F.col("prediction").cast("int").alias("cluster"))
-    centres = assigned.groupBy("cluster").agg(*[F.avg(f"_z{i}").alias(f"_c{i}") for i in range(len(z))])
-    j = assigned.join(F.broadcast(centres), "cluster")
-    dist = F.sqrt(sum(((F.col(f"_z{i}") - F.col(f"_c{i}")) ** 2 for i in range(len(z))), F.lit(0.0)))
-    return j.select("client_id", "cluster", dist.alias("distance"))
+    zdf = e.select("client_id", *[x.alias(f"_z{i}") for i, x in enumerate(z)]).persist()
+    try:
+        distinct_points = zdf.select(*[f"_z{i}" for i in range(dims)]).distinct().limit(int(k)).count()
+        if distinct_points == 0:
+            return zdf.select("client_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        vec = VectorAssembler(inputCols=[f"_z{i}" for i in range(dims)], outputCol="features").transform(zdf)
+        model = KMeans(k=min(int(k), distinct_points), seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vec)
+        centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+        for _ in range(polish_iter):
+            cluster, _dist = _nearest(centres, dims)
+            means = zdf.select(cluster.alias("_c"), *[f"_z{i}" for i in range(dims)]).groupBy("_c").agg(
+                *[F.avg(f"_z{i}").alias(f"_m{i}") for i in range(dims)]
+            ).collect()
+            moved = list(centres)
+            for r in means:
+                moved[r["_c"]] = tuple(float(r[f"_m{i}"]) for i in range(dims))
+            if moved == centres:
+                break
+            centres = moved
+        cluster, dist = _nearest(centres, dims)
+        return zdf.select("client_id", cluster.alias("cluster"), dist.alias("distance"))
+    finally:
+        zdf.unpersist()
 
 
 def frequency_response_curve(freq: DataFrame, window: int = 30) -> DataFrame:

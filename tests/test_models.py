@@ -48,10 +48,19 @@ def test_conversion_propensity_ranks_converters(spark, sf01):
 
 def test_kmeans_is_a_fixed_point(spark, sf001):
     out = jobs.client_kmeans_segments(spark, sf001)
+    cols = ["response_rate", "conversion_rate", "revenue_per_contact"]
     eng = jobs.client_engagement(spark, sf001).where(F.col("client_id").isNotNull())
-    assert out.count() == eng.count()
-    assert out.select("cluster").distinct().count() == 5
-    assert out.where(F.col("distance") < 0).count() == 0
+    pdf = eng.select("client_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols]).toPandas().merge(out.toPandas(), on="client_id")
+    assert len(pdf) == eng.count() and pdf.cluster.nunique() == 5
+    x = pdf[cols].to_numpy(float)
+    sd = x.std(axis=0)
+    sd[sd == 0] = 1.0
+    z = (x - x.mean(axis=0)) / sd
+    centres = np.array([z[pdf.cluster == i].mean(axis=0) for i in range(5)])
+    d = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+    own = d[np.arange(len(z)), pdf.cluster.to_numpy()]
+    assert (own <= d.min(axis=1) + 1e-9).all()
+    assert np.allclose(np.sqrt(own), pdf.distance.to_numpy())
 
 
 def test_fatigue_curve_laws(spark, sf001):
