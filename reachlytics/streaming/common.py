@@ -7,7 +7,7 @@ store) lives in its checkpoint folder, and whose output is changed only inside
 failure gives the same tables:
 
 * ``SlotTable``: a small table rewritten every batch, alternating between two
-  folders; a commit file names the folder and the batch it holds, so a batch
+  folders; a commit file per batch names the folder it wrote, so a batch
   already committed is skipped and a half-written one is simply redone;
 * ``replace_partitions``: large tables laid out by a hash bucket of their key,
   where a batch rewrites only the buckets it touches (dynamic partition
@@ -17,8 +17,6 @@ failure gives the same tables:
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,16 +50,17 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a one-line file, replacing it through a rename so readers see the old or the new line."""
+    """Write a one-line file under a temporary name and rename it into place.
+
+    Readers see either no file or the whole line.
+    """
     p, fs = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
     fs.rename(tmp, p)
 
 
@@ -86,8 +85,11 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 class SlotTable:
     """A small table replaced once per batch, safely under replays.
 
-    Versions alternate between ``path/slot=0`` and ``path/slot=1``; the file
-    ``path/_commit`` holds the last committed batch id and its slot.
+    Versions alternate between ``path/slot=0`` and ``path/slot=1``.  Each
+    batch then adds a commit file ``path/_commits/<batch>.json`` naming its
+    slot; the newest commit file is the table.  Nothing is ever deleted, so a
+    failure at any point leaves the last committed version readable, and a
+    batch that failed before its commit simply writes its slot again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -95,10 +97,14 @@ class SlotTable:
         self.path = path.rstrip("/")
 
     def _commit(self) -> tuple[int, int] | None:
-        text = read_text_file(self.spark, f"{self.path}/_commit")
-        if not text:
+        p, fs = _fs(self.spark, f"{self.path}/_commits")
+        if not fs.exists(p):
+            return None
+        names = [str(st.getPath().getName()) for st in fs.listStatus(p)]
+        done = sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
+        if not done:
             return None
-        c = json.loads(text)
+        c = json.loads(read_text_file(self.spark, f"{self.path}/_commits/{done[-1]}"))
         return int(c["batch"]), int(c["slot"])
 
     def last_batch(self) -> int:
@@ -115,7 +121,8 @@ class SlotTable:
         c = self._commit()
         slot = 0 if c is None else 1 - c[1]
         df.write.mode("overwrite").parquet(f"{self.path}/slot={slot}")
-        write_text_file(self.spark, f"{self.path}/_commit", json.dumps({"batch": int(batch_id), "slot": slot}))
+        write_text_file(self.spark, f"{self.path}/_commits/{int(batch_id):020d}.json",
+                        json.dumps({"batch": int(batch_id), "slot": slot}))
 
 
 def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -140,14 +147,3 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
-
-
-def once_per_batch(table: SlotTable, body: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a ``foreachBatch`` body so a batch already committed to ``table`` is skipped."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch():
-            return
-        body(batch, batch_id)
-
-    return run
