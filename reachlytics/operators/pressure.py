@@ -100,3 +100,41 @@ def contact_gap_distribution(freq: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("contacts"),
         r2(F.try_divide(F.lit(100.0) * F.sum("response_flag"), F.count("response_flag").cast("double"))).alias("response_rate"),
     )
+
+
+def campaign_saturation(dep: DataFrame, days: int = 30) -> DataFrame:
+    """Per campaign and month: contacts, and those to a client the same campaign had already
+    contacted in the ``days`` days before (same-day contacts do not count as earlier).
+
+    Works on the (client, campaign, day) table, so the trailing window is
+    bounded by calendar days per client and campaign.
+    """
+    cd = client_days(dep.where(F.col("client_id").isNotNull()), by=("client_id", "campaign_id"))
+    earlier = Window.partitionBy("client_id", "campaign_id").orderBy(F.unix_date("deployment_date")).rangeBetween(-int(days), -1)
+    cd = cd.withColumn("_before", F.coalesce(F.sum("contacts_day").over(earlier), F.lit(0)))
+    g = cd.groupBy("campaign_id", F.date_format("deployment_date", "yyyy-MM").alias("year_month")).agg(
+        F.sum("contacts_day").cast("bigint").alias("contacts"),
+        F.sum(F.when(F.col("_before") > 0, F.col("contacts_day")).otherwise(F.lit(0))).cast("bigint").alias("repeat_contacts"),
+    )
+    return g.withColumn("repeat_share", r2(F.try_divide(F.lit(100.0) * F.col("repeat_contacts"), F.col("contacts").cast("double"))))
+
+
+def channel_switch_effect(freq: DataFrame) -> DataFrame:
+    """Response rate of contacts by whether the client's previous contact came through the same channel.
+
+    The previous contact is the timeline row numbered one less; joining on
+    (client, contact number) pairs each row with it without a row-level
+    window over a client's whole timeline.
+    """
+    f = freq.where(F.col("client_id").isNotNull())
+    prev = f.select("client_id", (F.col("contact_number") + 1).alias("contact_number"), F.col("channel").alias("_prev_channel"))
+    j = f.join(prev, ["client_id", "contact_number"], "left")
+    switch = (
+        F.when(F.col("contact_number") == 1, F.lit("first"))
+        .when(F.col("_prev_channel").eqNullSafe(F.col("channel")), F.lit("same"))
+        .otherwise(F.lit("switched"))
+    )
+    return j.groupBy("channel", switch.alias("previous_channel")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("contacts"),
+        r2(F.try_divide(F.lit(100.0) * F.sum("response_flag"), F.count("response_flag").cast("double"))).alias("response_rate"),
+    )

@@ -495,3 +495,13 @@ def campaign_sql_reports(spark, data_dir, as_of=DEFAULT_AS_OF, report="executive
 def response_by_weekday(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Contacts, response and conversion rates per channel and weekday of contact."""
     return aud.response_by_weekday(_period(spark, data_dir, as_of))
+
+
+def campaign_saturation(spark, data_dir, as_of=DEFAULT_AS_OF, days=30):
+    """Share of each campaign's monthly contacts going to clients it contacted in the previous ``days`` days."""
+    return pr.campaign_saturation(_period(spark, data_dir, as_of), days)
+
+
+def channel_switch_effect(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Response rate by channel and whether the previous contact used the same channel."""
+    return pr.channel_switch_effect(contact_frequency(spark, data_dir, as_of))
