@@ -11,8 +11,10 @@ single task, where a sliding frame costs rows x frame size.  Instead:
    day are window functions over that day table, whose partitions are bounded
    by the number of calendar days a client can have, not by its volume;
 3. the position inside one day is a ``row_number`` over (client, day);
+   a (client, day) too large for one task is ranked by a range-partitioned
+   sort split into pieces of bounded size instead;
 4. both meet in an equi-join on (client, day) that reuses the partitioning of
-   step 3, and AQE may split a skewed (client, day) side.
+   step 3.
 """
 
 from __future__ import annotations
@@ -27,8 +29,9 @@ from ..functions.metrics import money_avg, r2
 DEFAULT_WINDOWS = (30, 60, 90)
 
 # A (client, day) with this many rows or more is ranked by a distributed sort
-# instead of inside one window task.
+# instead of inside one window task, in pieces of about PIECE_ROWS rows.
 HOT_DAY_ROWS = 2_000_000
+PIECE_ROWS = 1_000_000
 
 
 def daily_counts(keyed: DataFrame, date_col: str = "deployment_date") -> DataFrame:
@@ -36,7 +39,7 @@ def daily_counts(keyed: DataFrame, date_col: str = "deployment_date") -> DataFra
     return keyed.groupBy("_ck", "_cn", date_col).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _hot_positions(rows: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
+def _hot_positions(rows: DataFrame, group: list[str], order: list[Column], total_rows: int = 0) -> DataFrame:
     """Positions inside very large (client, day) groups without putting a group in one task.
 
     A range-partitioned sort splits each group over several partitions; the
@@ -48,7 +51,7 @@ def _hot_positions(rows: DataFrame, group: list[str], order: list[Column]) -> Da
     """
     from ..sources.workspace import cut_lineage
 
-    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-int(total_rows) // PIECE_ROWS))
     ranged = rows.repartitionByRange(n_parts, *[F.col(g) for g in group], *order)
     pieces = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
     local = pieces.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order)))
@@ -135,9 +138,11 @@ def contact_frequency(
 
     order = _timeline_order(base, date_col, id_col)
     group = ["_ck", "_cn", date_col]
-    hot = []
+    hot, hot_rows_total = [], 0
     if hot_day_rows:
-        hot = [tuple(r) for r in daily_counts(keyed, date_col).where(F.col("_n") >= int(hot_day_rows)).select(*group).collect()]
+        found = daily_counts(keyed, date_col).where(F.col("_n") >= int(hot_day_rows)).select(*group, "_n").collect()
+        hot = [tuple(r[g] for g in group) for r in found]
+        hot_rows_total = sum(int(r["_n"]) for r in found)
     if hot:
         hot_df = F.broadcast(keyed.sparkSession.createDataFrame(hot, keyed.select(*group).schema))
         cold_rows = keyed.join(hot_df, group, "left_anti")
@@ -146,7 +151,7 @@ def contact_frequency(
         cold = cold_rows.withColumn("_pos", F.row_number().over(same_day)).join(
             daily.join(hot_df, group, "left_anti"), group, "inner"
         )
-        hot_part = _hot_positions(hot_rows, group, order).join(F.broadcast(daily.join(hot_df, group, "left_semi")), group, "inner")
+        hot_part = _hot_positions(hot_rows, group, order, hot_rows_total).join(F.broadcast(daily.join(hot_df, group, "left_semi")), group, "inner")
         joined = cold.unionByName(hot_part.select(*cold.columns))
     else:
         same_day = Window.partitionBy(*group).orderBy(*order)
