@@ -78,3 +78,16 @@ def test_report_job_writes_and_reruns(spark, sf001, tmp_path):
     assert text[0].startswith("=== ") and len(text) == len(report_lines(
         jobs.executive_summary(spark, sf001), jobs.top_campaigns_unfloored(spark, sf001), jobs.top_frequencies(spark, sf001)
     ).collect())
+
+
+def test_outcome_merge_in_place_is_idempotent(spark, sf001, tmp_path):
+    from reachlytics.plans.maintenance import merge_outcome_updates
+    from reachlytics.sources.tables import read_table
+
+    table = str(tmp_path / "log")
+    read_deployments_table(spark, sf001).write.parquet(table)
+    updates = read_table(spark, sf001, "outcome_updates")
+    once = rows_of(merge_outcome_updates(spark.read.parquet(table), updates, table))
+    twice = rows_of(merge_outcome_updates(spark.read.parquet(table), updates, table))
+    assert Counter(once) == Counter(twice)
+    assert len(once) == read_deployments_table(spark, sf001).distinct().count()
