@@ -9,6 +9,7 @@ session's warehouse directory.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import uuid
 
@@ -68,3 +69,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextlib.contextmanager
+def staged_copy(df: DataFrame, name: str = "staging"):
+    """Write ``df`` once to a fresh folder in the shared folder and yield a DataFrame reading it.
+
+    Used to overwrite a table from data computed out of that same table: the
+    copy is complete before the overwrite starts.  The folder was made by this
+    call and is removed when the block ends.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

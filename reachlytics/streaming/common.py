@@ -11,7 +11,7 @@ failure gives the same tables:
   already committed is skipped and a half-written one is simply redone;
 * ``replace_partitions``: large tables laid out by a hash bucket of their key,
   where a batch rewrites only the buckets it touches (dynamic partition
-  overwrite), after checkpointing the new content.
+  overwrite) from a staged copy of the new content.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.workspace import cut_lineage
+from ..sources.workspace import staged_copy
 
 DEFAULT_BUCKETS = 64
 
@@ -133,11 +133,11 @@ def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
 def replace_partitions(df: DataFrame, path: str, by: str) -> None:
     """Overwrite only the ``by`` partitions present in ``df`` (other partitions stay)."""
     spark = df.sparkSession
-    staged = cut_lineage(df)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.repartition(F.col(by)).write.mode("overwrite").partitionBy(by).parquet(path)
+        with staged_copy(df) as staged:
+            staged.repartition(F.col(by)).write.mode("overwrite").partitionBy(by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
