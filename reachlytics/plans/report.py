@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -167,12 +168,19 @@ def campaign_report(
             "client_segments": (segments, False),
             "optimal_frequency": (optimal, True),
             "monthly_trends": (monthly_trends(dep), True),
+            "executive_summary": (executive_summary(dep, title, generated_at), True),
         }
-        for name, (df, single) in outputs.items():
-            write_result(df, f"{out}/{name}", single_file=single)
+        # Fill both caches first, then write the outputs as concurrent Spark
+        # jobs: each reads only the cached data, and the scheduler interleaves
+        # their tasks on the executors.
+        freq.count()
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            futures = [
+                pool.submit(write_result, df, f"{out}/{name}", single) for name, (df, single) in outputs.items()
+            ]
+            for f in futures:
+                f.result()
         spark = log.sparkSession
-        summary = executive_summary(dep, title, generated_at)
-        write_result(summary, f"{out}/executive_summary")
         written = spark.read.parquet(f"{out}/executive_summary")
         top = top_campaigns(spark.read.parquet(f"{out}/campaign_performance"), k=top_k, min_deployments=None)
         top_freq = top_frequencies(spark.read.parquet(f"{out}/optimal_frequency"), k=freq_k)
