@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -14,7 +14,7 @@ from ..operators.campaigns import campaign_performance, executive_summary, month
 from ..operators.clients import client_engagement, client_segments
 from ..operators.frequency import contact_frequency, frequency_impact, optimal_frequency, top_frequencies
 from ..operators.period import analysis_window
-from ..sources.sinks import write_result, write_text
+from ..sources.sinks import write_concurrently, write_result, write_text
 
 DEFAULT_TITLE = "Campaign Performance Executive Summary"
 
@@ -174,12 +174,9 @@ def campaign_report(
         # jobs: each reads only the cached data, and the scheduler interleaves
         # their tasks on the executors.
         freq.count()
-        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            futures = [
-                pool.submit(write_result, df, f"{out}/{name}", single) for name, (df, single) in outputs.items()
-            ]
-            for f in futures:
-                f.result()
+        write_concurrently(
+            [partial(write_result, df, f"{out}/{name}", single) for name, (df, single) in outputs.items()]
+        )
         spark = log.sparkSession
         written = spark.read.parquet(f"{out}/executive_summary")
         top = top_campaigns(spark.read.parquet(f"{out}/campaign_performance"), k=top_k, min_deployments=None)
