@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.sinks import write_partitioned
 from ..sources.workspace import staged_copy
 
 DEFAULT_BUCKETS = 64
@@ -130,16 +131,14 @@ def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(int(buckets))).cast("int")
 
 
-def replace_partitions(df: DataFrame, path: str, by: str) -> None:
-    """Overwrite only the ``by`` partitions present in ``df`` (other partitions stay)."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        with staged_copy(df) as staged:
-            staged.repartition(F.col(by)).write.mode("overwrite").partitionBy(by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+def replace_partitions(df: DataFrame, path: str, by: str, spread: int = 8) -> None:
+    """Overwrite only the ``by`` partitions present in ``df`` (other partitions stay).
+
+    The new content is staged first (it may be computed from the table being
+    replaced) and each partition value is written by up to ``spread`` tasks.
+    """
+    with staged_copy(df) as staged:
+        write_partitioned(staged, path, [by], spread)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -195,7 +195,10 @@ def stream_outcome_upserts(spark: SparkSession, target_rows: DataFrame, source:
     The state store keeps the winning correction per deployment id (greatest
     ``updated_at``, then ``update_id``), so an older correction arriving later
     never wins.  The target is laid out by a hash bucket of the id and each
-    batch rewrites only the buckets of the ids whose winner it changed.
+    batch rewrites only the buckets of the ids whose winner it changed; for a
+    large log pass more ``buckets`` (thousands), so a batch of sparse
+    corrections rewrites a small share of it.  The bucket count is part of the
+    table's layout and must stay the same across runs.
     """
     table = f"{out}/target"
     cols = list(DEPLOYMENT_COLUMNS)
