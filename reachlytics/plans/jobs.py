@@ -16,15 +16,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import DEFAULT_AS_OF, period_bounds
+from ..functions.dates import DEFAULT_AS_OF, period_bounds, to_date
+from ..operators import attribution as attr
+from ..operators import audience as aud
 from ..operators import campaigns as camp
 from ..operators import clients as cli
 from ..operators import frequency as fq
+from ..operators import models as mdl
 from ..operators import partitions as part
+from ..operators import pressure as pr
+from ..operators import quality as qual
+from ..operators import sketches as sk
+from ..operators.feed import feed_rejects
 from ..operators.period import analysis_window as _window
 from ..sources.tables import read_deployments_table, read_partition as _read_partition, read_table, table_path
 from ..sources.workspace import job_dir
+from . import maintenance as mnt
 from . import report as rep
+from . import sql_reports as sqlrep
 
 OLD_DATE = "2025-08-19"
 NEW_DATE = "2025-08-20"
@@ -247,8 +256,6 @@ def load_pattern(spark, data_dir, table="offer_snapshots", old_date=OLD_DATE, ne
 def partition_load_diagnosis(spark, data_dir, table="offer_snapshots", old_date=OLD_DATE, new_date=NEW_DATE,
                              keys: Sequence[str] = part.DEFAULT_KEYS):
     """Whole diagnostic: read two dated partitions, compare their keys and give the verdict."""
-    from ..functions.dates import to_date
-
     verdict = load_pattern(spark, data_dir, table, old_date, new_date, keys)
     return verdict.select(
         F.lit(to_date(old_date)).alias("old_date"), F.lit(to_date(new_date)).alias("new_date"), *verdict.columns
@@ -297,12 +304,6 @@ def offer_daily_churn(spark, data_dir, table="offer_snapshots"):
 
 # --- contact pressure, attribution and audience -------------------------------------------------
 
-from ..operators import attribution as attr
-from ..operators import audience as aud
-from ..operators import pressure as pr
-from ..operators import quality as qual
-from . import maintenance as mnt
-
 
 def client_daily_pressure(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Contacts per client and day, and in the 31 and 91 days ending that day."""
@@ -406,8 +407,6 @@ def ingest_deployment_feed(spark, data_dir, out=None):
 
 def deployment_feed_rejects(spark, data_dir):
     """Export lines that do not fit the schema, with the reason."""
-    from ..operators.feed import feed_rejects
-
     return feed_rejects(read_table(spark, data_dir, "deployment_feed"))
 
 
@@ -426,8 +425,6 @@ def refresh_monthly_trends(spark, data_dir, as_of=DEFAULT_AS_OF, state=None):
 
 # --- approximate answers for very large logs ----------------------------------------------------
 
-from ..operators import sketches as sk
-
 
 def approx_unique_clients_by_campaign_month(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Estimated distinct clients per campaign and month."""
@@ -458,9 +455,6 @@ def approx_partition_overlap(spark, data_dir, table="offer_snapshots", old_date=
 
 # --- models and the SQL reports -----------------------------------------------------------------
 
-from ..operators import models as mdl
-from . import sql_reports as sqlrep
-
 
 def client_kmeans_segments(spark, data_dir, as_of=DEFAULT_AS_OF, k=5):
     """Clients clustered by standardized response, conversion and revenue per contact."""
