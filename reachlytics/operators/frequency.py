@@ -67,6 +67,59 @@ def _timeline_order(df: DataFrame, date_col: str, id_col: str) -> list[Column]:
     return [F.col(id_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
 
 
+def _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col):
+    """Dated rows keyed by client (NULL a client of its own) and the per-(client, day) features.
+
+    The day table holds, per client and day, the rows before that day, the
+    previous contact day and the rolling counts; its windows run over one row
+    per client and calendar day.
+    """
+    if count not in ("rows", "ids"):
+        raise ValueError("count must be 'rows' or 'ids'")
+    base = dep.where(F.col(date_col).isNotNull())
+    keyed = base.select(
+        "*",
+        F.coalesce(F.col(client_col), F.lit("")).alias("_ck"),
+        F.col(client_col).isNull().alias("_cn"),
+    )
+    tally = F.count(F.lit(1)) if count == "rows" else F.count(F.col(id_col))
+    daily = keyed.groupBy("_ck", "_cn", date_col).agg(F.count(F.lit(1)).alias("_n"), tally.alias("_t"))
+    timeline = Window.partitionBy("_ck", "_cn").orderBy(F.unix_date(F.col(date_col)))
+    day_feats = [
+        F.coalesce(F.sum("_n").over(timeline.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag(F.col(date_col)).over(timeline).alias("_prev_day"),
+    ] + [F.sum("_t").over(timeline.rangeBetween(-int(n), 0)).alias(f"_w{n}") for n in windows]
+    daily = daily.select("_ck", "_cn", date_col, *day_feats)
+    if report_from is not None:
+        keyed = keyed.where(F.col(date_col) >= F.lit(report_from))
+    if report_to is not None:
+        keyed = keyed.where(F.col(date_col) <= F.lit(report_to))
+    return base, keyed, daily
+
+
+def contact_counts(
+    dep: DataFrame,
+    windows: Sequence[int] = DEFAULT_WINDOWS,
+    count: str = "rows",
+    report_from=None,
+    report_to=None,
+    client_col: str = "client_id",
+    date_col: str = "deployment_date",
+    id_col: str = "tactic_id",
+) -> DataFrame:
+    """Each contact with only its rolling counts ``contacts_last_{N}d`` (as in ``contact_frequency``).
+
+    For analyses that need the counts but not the sequence number or gap: no
+    position inside a day is computed, so the rows meet the day table in one
+    equi-join on (client, day), where AQE can split a skewed key.
+    """
+    base, keyed, daily = _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col)
+    joined = keyed.join(daily.select("_ck", "_cn", date_col, *[f"_w{n}" for n in windows]), ["_ck", "_cn", date_col], "inner")
+    return joined.select(
+        *[F.col(c) for c in base.columns], *[(F.col(f"_w{n}") - 1).cast("bigint").alias(f"contacts_last_{n}d") for n in windows]
+    )
+
+
 def contact_frequency(
     dep: DataFrame,
     windows: Sequence[int] = DEFAULT_WINDOWS,
@@ -99,42 +152,8 @@ def contact_frequency(
     ``_hot_positions``).  Finding such days takes one aggregate over the
     (client, day) counts, whose result is bounded by rows / ``hot_day_rows``.
     """
-    if count not in ("rows", "ids"):
-        raise ValueError("count must be 'rows' or 'ids'")
-    base = dep.where(F.col(date_col).isNotNull())
+    base, keyed, daily = _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col)
     cols = list(base.columns)
-    keyed = base.select(
-        "*",
-        F.coalesce(F.col(client_col), F.lit("")).alias("_ck"),
-        F.col(client_col).isNull().alias("_cn"),
-    )
-    tally = F.count(F.lit(1)) if count == "rows" else F.count(F.col(id_col))
-    daily = keyed.groupBy("_ck", "_cn", date_col).agg(
-        F.count(F.lit(1)).alias("_n"), tally.alias("_t")
-    )
-    day_no = F.unix_date(F.col(date_col))
-    timeline = Window.partitionBy("_ck", "_cn").orderBy(day_no)
-    day_feats = [
-        F.coalesce(
-            F.sum("_n").over(timeline.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.lag(F.col(date_col)).over(timeline).alias("_prev_day"),
-    ] + [
-        F.sum("_t").over(timeline.rangeBetween(-int(n), 0)).alias(f"_w{n}") for n in windows
-    ]
-    daily = daily.select("_ck", "_cn", date_col, *day_feats)
-
-    if report_from is not None or report_to is not None:
-        lo = F.lit(report_from) if report_from is not None else None
-        hi = F.lit(report_to) if report_to is not None else None
-        cond = None
-        if lo is not None:
-            cond = F.col(date_col) >= lo
-        if hi is not None:
-            c2 = F.col(date_col) <= hi
-            cond = c2 if cond is None else cond & c2
-        keyed = keyed.where(cond)
-
     order = _timeline_order(base, date_col, id_col)
     group = ["_ck", "_cn", date_col]
     hot, hot_rows_total = [], 0

@@ -84,9 +84,13 @@ def contact_frequency_full_history(spark, data_dir, as_of=DEFAULT_AS_OF):
     return fq.contact_frequency(_log(spark, data_dir), report_from=start, report_to=end)
 
 
+def _counts(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return fq.contact_counts(_period(spark, data_dir, as_of))
+
+
 def frequency_impact(spark, data_dir, as_of=DEFAULT_AS_OF, min_sample=30):
     """Outcomes per 30-day contact count, for buckets of at least ``min_sample`` contacts."""
-    return fq.frequency_impact(contact_frequency(spark, data_dir, as_of), min_sample=min_sample)
+    return fq.frequency_impact(_counts(spark, data_dir, as_of), min_sample=min_sample)
 
 
 def frequency_impact_all_buckets(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -96,13 +100,13 @@ def frequency_impact_all_buckets(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 def optimal_frequency(spark, data_dir, as_of=DEFAULT_AS_OF, min_sample=100):
     """Outcomes, conversion lift and revenue rank per channel and 30-day contact count."""
-    return fq.optimal_frequency(contact_frequency(spark, data_dir, as_of), min_sample=min_sample)
+    return fq.optimal_frequency(_counts(spark, data_dir, as_of), min_sample=min_sample)
 
 
 def attach_outcomes(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Frequency features joined to the log's channel and outcomes on the deployment id."""
     dep = _period(spark, data_dir, as_of)
-    return fq.attach_outcomes(fq.contact_frequency(dep), dep)
+    return fq.attach_outcomes(fq.contact_counts(dep), dep)
 
 
 def best_frequency(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -228,7 +232,7 @@ def report_lines(spark, data_dir, as_of=DEFAULT_AS_OF, title=rep.DEFAULT_TITLE,
     ts = generated_at or rep.default_generated_at(as_of)
     summary = camp.executive_summary(dep, title, ts)
     top = camp.top_campaigns(camp.campaign_performance(dep), k=5, min_deployments=None)
-    freq = fq.top_frequencies(fq.optimal_frequency(fq.contact_frequency(dep)), k=10)
+    freq = fq.top_frequencies(fq.optimal_frequency(fq.contact_counts(dep)), k=10)
     return rep.report_lines(summary, top, freq)
 
 
@@ -463,7 +467,7 @@ def client_kmeans_segments(spark, data_dir, as_of=DEFAULT_AS_OF, k=5):
 
 def frequency_response_curve(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Per channel, the non-increasing response-rate curve over recent contact counts."""
-    return mdl.frequency_response_curve(contact_frequency(spark, data_dir, as_of))
+    return mdl.frequency_response_curve(_counts(spark, data_dir, as_of))
 
 
 def response_propensity_model(spark, data_dir, as_of=DEFAULT_AS_OF, cutoff="2025-05-31"):
@@ -478,7 +482,7 @@ def client_conversion_propensity(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 def optimal_frequency_bootstrap(spark, data_dir, as_of=DEFAULT_AS_OF, replicates=200):
     """Resampled intervals of conversion rate and revenue per channel and contact count."""
-    return mdl.optimal_frequency_bootstrap(contact_frequency(spark, data_dir, as_of), replicates=replicates)
+    return mdl.optimal_frequency_bootstrap(_counts(spark, data_dir, as_of), replicates=replicates)
 
 
 def campaign_sql_reports(spark, data_dir, as_of=DEFAULT_AS_OF, report="executive_summary"):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import DEFAULT_AS_OF, to_date
 from ..operators.campaigns import campaign_performance, executive_summary, monthly_trends, top_campaigns
 from ..operators.clients import client_engagement, client_segments
-from ..operators.frequency import contact_frequency, frequency_impact, optimal_frequency, top_frequencies
+from ..operators.frequency import contact_counts, contact_frequency, frequency_impact, optimal_frequency, top_frequencies
 from ..operators.period import analysis_window
 from ..sources.sinks import write_concurrently, write_result, write_text
 
@@ -156,7 +156,7 @@ def campaign_report(
     dep = analysis_window(log, as_of).select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     freq = None
     try:
-        freq = contact_frequency(dep).select(
+        freq = contact_counts(dep).select(
             "tactic_id", "client_id", "channel", "contacts_last_30d", "response_flag", "conversion_flag", "revenue"
         ).persist(StorageLevel.MEMORY_AND_DISK)
         perf = campaign_performance(dep)

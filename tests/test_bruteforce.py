@@ -154,3 +154,10 @@ def test_daily_patterns_match_brute_force(spark):
         want[d] = (len(old), len(new), len(ko & kn), len(kn - ko), len(ko - kn))
         d += dt.timedelta(days=1)
     assert got == want
+
+
+def test_contact_counts_equal_the_full_features(spark):
+    rows = _random_log(6)
+    df = spark.createDataFrame(rows, deployment_schema())
+    full = fq.contact_frequency(df).drop("days_since_last_contact", "contact_number")
+    assert Counter(tuple(r) for r in fq.contact_counts(df).collect()) == Counter(tuple(r) for r in full.collect())
