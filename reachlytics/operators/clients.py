@@ -227,3 +227,29 @@ def rfm_scores(dep: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
             (F.lit(6) - F.col("_qr")).cast("string"), F.col("_qf").cast("string"), F.col("_qm").cast("string")
         ).alias("rfm_code"),
     )
+
+
+def revenue_by_segment_month(dep: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per client segment (as of the end of the period) and contact month: contacts, revenue and
+    revenue per contact, to follow how the segments' value moves month by month.
+
+    Rows meet their client's segment in an equi-join on the client id (NULL
+    clients as one client); the segment side has one row per client, and AQE
+    splits the partition of a very active client.
+    """
+    seg = segments.select(
+        F.coalesce(F.col("client_id"), F.lit("")).alias("_ck"), F.col("client_id").isNull().alias("_cn"), "client_segment"
+    )
+    rows = dep.select(
+        F.coalesce(F.col("client_id"), F.lit("")).alias("_ck"), F.col("client_id").isNull().alias("_cn"),
+        F.date_format("deployment_date", "yyyy-MM").alias("year_month"), "revenue",
+    )
+    j = rows.join(seg, ["_ck", "_cn"], "inner")
+    g = j.groupBy("client_segment", "year_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("contacts"),
+        money_sum("revenue").alias("_v"),
+    )
+    return g.select(
+        "client_segment", "year_month", "contacts", F.col("_v").cast("double").alias("total_revenue"),
+        r2(money_ratio(F.col("_v"), F.col("contacts"))).cast("double").alias("revenue_per_contact"),
+    )

@@ -503,3 +503,8 @@ def campaign_saturation(spark, data_dir, as_of=DEFAULT_AS_OF, days=30):
 def channel_switch_effect(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Response rate by channel and whether the previous contact used the same channel."""
     return pr.channel_switch_effect(contact_frequency(spark, data_dir, as_of))
+
+
+def revenue_by_segment_month(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Contacts, revenue and revenue per contact per client segment and month."""
+    return cli.revenue_by_segment_month(_period(spark, data_dir, as_of), client_segments(spark, data_dir, as_of))
