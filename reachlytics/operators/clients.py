@@ -253,3 +253,21 @@ def revenue_by_segment_month(dep: DataFrame, segments: DataFrame) -> DataFrame:
         "client_segment", "year_month", "contacts", F.col("_v").cast("double").alias("total_revenue"),
         r2(money_ratio(F.col("_v"), F.col("contacts"))).cast("double").alias("revenue_per_contact"),
     )
+
+
+def segment_response_by_channel(dep: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per client segment and channel: contacts and response and conversion rates (non-NULL flags),
+    to pick the channel that works for each segment.  Same join as ``revenue_by_segment_month``."""
+    seg = segments.select(
+        F.coalesce(F.col("client_id"), F.lit("")).alias("_ck"), F.col("client_id").isNull().alias("_cn"), "client_segment"
+    )
+    rows = dep.select(
+        F.coalesce(F.col("client_id"), F.lit("")).alias("_ck"), F.col("client_id").isNull().alias("_cn"),
+        "channel", "response_flag", "conversion_flag",
+    )
+    g = rows.join(seg, ["_ck", "_cn"], "inner").groupBy("client_segment", "channel").agg(
+        F.count(F.lit(1)).cast("bigint").alias("contacts"),
+        r2(F.try_divide(F.lit(100.0) * F.sum("response_flag"), F.count("response_flag").cast("double"))).alias("response_rate"),
+        r2(F.try_divide(F.lit(100.0) * F.sum("conversion_flag"), F.count("conversion_flag").cast("double"))).alias("conversion_rate"),
+    )
+    return g

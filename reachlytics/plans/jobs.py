@@ -508,3 +508,8 @@ def channel_switch_effect(spark, data_dir, as_of=DEFAULT_AS_OF):
 def revenue_by_segment_month(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Contacts, revenue and revenue per contact per client segment and month."""
     return cli.revenue_by_segment_month(_period(spark, data_dir, as_of), client_segments(spark, data_dir, as_of))
+
+
+def segment_response_by_channel(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Contacts, response and conversion rates per client segment and channel."""
+    return cli.segment_response_by_channel(_period(spark, data_dir, as_of), client_segments(spark, data_dir, as_of))
