@@ -65,13 +65,20 @@ def client_kmeans_segments(engagement: DataFrame, k: int = 5, seed: int = 7, max
         model = KMeans(k=min(int(k), distinct_points), seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vec)
         centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
         for _ in range(polish_iter):
-            cluster, _dist = _nearest(centres, dims)
+            cluster, dist = _nearest(centres, dims)
             means = zdf.select(cluster.alias("_c"), *[f"_z{i}" for i in range(dims)]).groupBy("_c").agg(
                 *[F.avg(f"_z{i}").alias(f"_m{i}") for i in range(dims)]
             ).collect()
             moved = list(centres)
             for r in means:
                 moved[r["_c"]] = tuple(float(r[f"_m{i}"]) for i in range(dims))
+            empty = sorted(set(range(len(centres))) - {r["_c"] for r in means})
+            if empty:
+                # An empty cluster restarts at the client farthest from its own centre.
+                far = zdf.select(dist.alias("_d"), *[f"_z{i}" for i in range(dims)]).agg(
+                    F.max_by(F.struct(*[f"_z{i}" for i in range(dims)]), "_d").alias("_p")
+                ).first()["_p"]
+                moved[empty[0]] = tuple(float(far[f"_z{i}"]) for i in range(dims))
             if moved == centres:
                 break
             centres = moved

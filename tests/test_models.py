@@ -122,3 +122,15 @@ def test_bootstrap_intervals_bracket_the_estimate(spark, sf001):
     for r in rows:
         assert r.conversion_rate_low <= r.conversion_rate + 1e-9 <= r.conversion_rate_high + 2e-9
         assert 0.0 <= r.best_share <= 1.0
+
+
+def test_kmeans_fills_every_cluster_with_five_distinct_points(spark):
+    from reachlytics.operators.models import client_kmeans_segments
+
+    # Made-up clients for the test: five distinct feature vectors, one of them shared by most clients.
+    points = [(0.0, 0.0, 0.0)] * 40 + [(100.0, 0.0, 0.0), (0.0, 100.0, 0.0), (0.0, 0.0, 100.0), (50.0, 50.0, 50.0)]
+    rows = [(f"c{i}", *p) for i, p in enumerate(points)]
+    eng = spark.createDataFrame(rows, "client_id string, response_rate double, conversion_rate double, revenue_per_contact double")
+    out = client_kmeans_segments(eng)
+    assert out.select("cluster").distinct().count() == 5
+    assert out.count() == len(points)
