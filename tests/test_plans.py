@@ -83,3 +83,9 @@ def test_hot_client_days_take_the_distributed_path(period):
     plain = rows_of(fq.contact_frequency(period))
     split = rows_of(fq.contact_frequency(period, hot_day_rows=3))
     assert Counter(plain) == Counter(split)
+
+
+def test_counts_only_plan_has_no_row_window(spark, sf001):
+    text = plan_text(jobs.frequency_impact(spark, sf001))
+    assert "row_number" not in text
+    assert "GreaterThanOrEqual(deployment_date,2024-02-29)" in text and "PushedFilters" in text
