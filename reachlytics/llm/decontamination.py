@@ -183,7 +183,7 @@ def _overlap(automaton):
             rows.append((len(split), spans, sorted(names - {None})))
         return pa.array([{"n_words": n, "spans": [{"first": a, "end": b} for a, b in s], "items": i} for n, s, i in rows], _ARROW)
 
-    return found
+    return found.asNondeterministic()  # else Spark runs it again inside whatever uses its column
 
 
 def leaked_words(overlap: Column) -> Column:
