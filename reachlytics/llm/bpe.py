@@ -250,7 +250,8 @@ def encode(df: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str =
         ends = np.cumsum(np.concatenate([[0], *(n for _, n in parts)])).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([x for x, _ in parts])))
 
-    return df.withColumn(ids, encoded(F.col(text).cast("string")))
+    # Spark would run a deterministic function again inside whatever uses its column.
+    return df.withColumn(ids, encoded.asNondeterministic()(F.col(text).cast("string")))
 
 
 def decode(df: DataFrame, vocabulary: Broadcast, ids: str = "token_ids", data: str = "decoded") -> DataFrame:
