@@ -67,14 +67,15 @@ def fit(rows: list[np.ndarray], good: np.ndarray, penalty: float = 10.0, passes:
     for row, label in zip(rows, good):
         counts[int(label)][row] += 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    values = [ratio[row] / (np.sqrt(ratio[row] @ ratio[row]) or 1.0) for row in rows]
+    scale = [1.0 / (np.sqrt(ratio[row] @ ratio[row]) or 1.0) for row in rows]
     label = np.where(good, 1.0, -1.0)
     alpha, weight, bias = np.zeros(len(rows)), np.zeros(FEATURES + _LEVELS), 0.0
     order = np.random.default_rng(seed)
     for _ in range(passes):
         moved = 0.0
         for i in order.permutation(len(rows)):
-            row, value, y = rows[i], values[i], label[i]
+            row, y = rows[i], label[i]
+            value = ratio[row] * scale[i]
             slope = y * (value @ weight[row] + bias) - 1
             size = 2.0 if len(row) else 1.0  # squared length of the unit vector and the bias input
             new = min(max(alpha[i] - slope / size, 0.0), penalty)
