@@ -10,11 +10,12 @@ single task, where a sliding frame costs rows x frame size.  Instead:
 2. the rolling counts, the count of earlier contacts and the previous contact
    day are window functions over that day table, whose partitions are bounded
    by the number of calendar days a client can have, not by its volume;
-3. the position inside one day is a ``row_number`` over (client, day);
-   a (client, day) too large for one task is ranked by a range-partitioned
-   sort split into pieces of bounded size instead;
-4. both meet in an equi-join on (client, day) that reuses the partitioning of
-   step 3.
+3. a day's rows are cut into pieces by the first characters of their id, which
+   keep the order of ids; a row's position is its ``row_number`` in its piece
+   plus the rows of the day's earlier pieces, so a very busy day is ranked by
+   many tasks;
+4. the rows meet these features in one equi-join that reuses the partitioning
+   of step 3.
 """
 
 from __future__ import annotations
@@ -25,40 +26,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.metrics import money_avg, r2
-from ..sources.workspace import cut_lineage
 
 DEFAULT_WINDOWS = (30, 60, 90)
 
-# A (client, day) with this many rows or more is ranked by a distributed sort
-# instead of inside one window task, in pieces of about PIECE_ROWS rows.
-HOT_DAY_ROWS = 2_000_000
-PIECE_ROWS = 1_000_000
-
-
-def daily_counts(keyed: DataFrame, date_col: str = "deployment_date") -> DataFrame:
-    """Rows per (client key, day); the partial aggregate runs before the shuffle."""
-    return keyed.groupBy("_ck", "_cn", date_col).agg(F.count(F.lit(1)).alias("_n"))
-
-
-def _hot_positions(rows: DataFrame, group: list[str], order: list[Column], total_rows: int = 0) -> DataFrame:
-    """Positions inside very large (client, day) groups without putting a group in one task.
-
-    A range-partitioned sort splits each group over several partitions; the
-    sorted rows are checkpointed with their partition number so both uses
-    below see the same split.  A row's position is its rank inside its
-    partition's piece plus the sizes of the group's pieces in earlier
-    partitions (a window over one row per piece, bounded by the partition
-    count).
-    """
-    n_parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-int(total_rows) // PIECE_ROWS))
-    ranged = rows.repartitionByRange(n_parts, *[F.col(g) for g in group], *order)
-    pieces = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
-    local = pieces.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order)))
-    sizes = pieces.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", *group, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    placed = local.join(offsets, ["_pid", *group], "inner")
-    return placed.withColumn("_pos", (F.col("_local") + F.col("_offset")).cast("int")).drop("_pid", "_local", "_offset")
+# Ids that share this many first characters are ranked together.
+PIECE_CHARS = 12
 
 
 def _timeline_order(df: DataFrame, date_col: str, id_col: str) -> list[Column]:
@@ -129,7 +101,7 @@ def contact_frequency(
     client_col: str = "client_id",
     date_col: str = "deployment_date",
     id_col: str = "tactic_id",
-    hot_day_rows: int | None = HOT_DAY_ROWS,
+    piece_chars: int = PIECE_CHARS,
 ) -> DataFrame:
     """Add to each contact the gap since the client's previous contact, its sequence number
     and rolling contact counts.
@@ -147,34 +119,21 @@ def contact_frequency(
     given the features are computed over every input row but only rows dated
     in that range are returned (full-history features for a period).
 
-    A (client, day) with at least ``hot_day_rows`` rows is too big for one
-    task: its rows are ranked by a range-partitioned sort instead (see
-    ``_hot_positions``).  Finding such days takes one aggregate over the
-    (client, day) counts, whose result is bounded by rows / ``hot_day_rows``.
+    ``piece_chars`` sets how finely a client's day is divided for ranking; it
+    does not change the result.  Ids are text.
     """
     base, keyed, daily = _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col)
-    cols = list(base.columns)
-    order = _timeline_order(base, date_col, id_col)
-    group = ["_ck", "_cn", date_col]
-    hot, hot_rows_total = [], 0
-    if hot_day_rows:
-        found = daily_counts(keyed, date_col).where(F.col("_n") >= int(hot_day_rows)).select(*group, "_n").collect()
-        hot = [tuple(r[g] for g in group) for r in found]
-        hot_rows_total = sum(int(r["_n"]) for r in found)
-    if hot:
-        hot_df = F.broadcast(keyed.sparkSession.createDataFrame(hot, keyed.select(*group).schema))
-        cold_rows = keyed.join(hot_df, group, "left_anti")
-        hot_rows = keyed.join(hot_df, group, "left_semi")
-        same_day = Window.partitionBy(*group).orderBy(*order)
-        cold = cold_rows.withColumn("_pos", F.row_number().over(same_day)).join(
-            daily.join(hot_df, group, "left_anti"), group, "inner"
-        )
-        hot_part = _hot_positions(hot_rows, group, order, hot_rows_total).join(F.broadcast(daily.join(hot_df, group, "left_semi")), group, "inner")
-        joined = cold.unionByName(hot_part.select(*cold.columns))
-    else:
-        same_day = Window.partitionBy(*group).orderBy(*order)
-        joined = keyed.withColumn("_pos", F.row_number().over(same_day)).join(daily, group, "inner")
-    out = [F.col(c) for c in cols] + [
+    day = ["_ck", "_cn", date_col]
+    piece = [*day, "_no_id", "_prefix"]
+    rows = keyed.select(
+        "*", F.col(id_col).isNull().alias("_no_id"), F.coalesce(F.substring(id_col, 1, piece_chars), F.lit("")).alias("_prefix")
+    )
+    earlier = Window.partitionBy(*day).orderBy("_no_id", "_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*piece).agg(F.count(F.lit(1)).alias("_size"))
+    pieces = sizes.select(*piece, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")).join(daily, day)
+    inside = F.row_number().over(Window.partitionBy(*piece).orderBy(*_timeline_order(base, date_col, id_col)))
+    joined = rows.withColumn("_inside", inside).join(pieces, piece).withColumn("_pos", F.col("_offset") + F.col("_inside"))
+    out = [F.col(c) for c in base.columns] + [
         F.when(F.col("_pos") > 1, F.lit(0))
         .otherwise(F.datediff(F.col(date_col), F.col("_prev_day")))
         .cast("int")

@@ -71,11 +71,11 @@ def _brute_frequency(rows):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("hot", [None, 2])
-def test_contact_frequency_matches_brute_force(spark, seed, hot):
+@pytest.mark.parametrize("chars", [0, 2, 12])
+def test_contact_frequency_matches_brute_force(spark, seed, chars):
     rows = _random_log(seed)
     df = spark.createDataFrame(rows, deployment_schema())
-    got = Counter(tuple(r) for r in fq.contact_frequency(df, hot_day_rows=hot).collect())
+    got = Counter(tuple(r) for r in fq.contact_frequency(df, piece_chars=chars).collect())
     assert got == Counter(_brute_frequency(rows))
 
 

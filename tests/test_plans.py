@@ -79,9 +79,9 @@ def test_results_do_not_depend_on_partitioning(period):
     assert Counter(a) == Counter(b)
 
 
-def test_hot_client_days_take_the_distributed_path(period):
+def test_pieces_of_a_day_do_not_change_positions(period):
     plain = rows_of(fq.contact_frequency(period))
-    split = rows_of(fq.contact_frequency(period, hot_day_rows=3))
+    split = rows_of(fq.contact_frequency(period, piece_chars=16))
     assert Counter(plain) == Counter(split)
 
 
