@@ -25,7 +25,7 @@ def count_below(values: DataFrame, value_col: str, weight_col: str, buckets: int
     probs = [i / buckets for i in range(1, buckets)]
     cuts = values.select(F.col(value_col).cast("double").alias(value_col)).approxQuantile(value_col, probs, 0.5 / buckets)
     cuts = sorted({float(c) for c in cuts if c is not None})
-    splits = [float("-inf")] + cuts + [float("inf")]
+    splits = [float("-inf")] + (cuts or [0.0]) + [float("inf")]
     staged = values.withColumn("_v", F.col(value_col).cast("double"))
     ranged = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(staged)
     per_range = ranged.groupBy("_b").agg(F.sum(weight_col).alias("_bw"))

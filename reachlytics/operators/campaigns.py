@@ -114,22 +114,27 @@ def monthly_trends(
         F.count("conversion_flag").alias("_cm"),
         money_sum("revenue").alias("total_revenue"),
     )
-    prev = F.lag("deployments").over(Window.partitionBy(by).orderBy("year_month"))
-    g = g.withColumn("prev_month_deployments", prev)
     rd = F.col("_rm") if skip_null_flags else F.col("deployments")
     cd = F.col("_cm") if skip_null_flags else F.col("deployments")
-    n, p = F.col("deployments"), F.col("prev_month_deployments")
-    return g.select(
+    trends = g.select(
         "year_month",
         by,
-        n.cast("bigint").alias("deployments"),
+        F.col("deployments").cast("bigint").alias("deployments"),
         F.col("unique_clients").cast("bigint").alias("unique_clients"),
         rnd(F.try_divide(F.lit(scale) * F.col("_r"), rd.cast("double"))).alias("response_rate"),
         rnd(F.try_divide(F.lit(scale) * F.col("_c"), cd.cast("double"))).alias("conversion_rate"),
         F.col("total_revenue").cast("double").alias("total_revenue"),
-        p.cast("bigint").alias("prev_month_deployments"),
-        r2(F.try_divide(F.lit(100.0) * (n - p), p.cast("double"))).alias("deployment_growth_pct"),
-    ).orderBy("year_month", F.col(by).asc_nulls_first())
+    )
+    return monthly_growth(trends, by).orderBy("year_month", F.col(by).asc_nulls_first())
+
+
+def monthly_growth(trends: DataFrame, by: str = "channel") -> DataFrame:
+    """Add (or replace) the volume of each value's previous month with data, and the growth over it."""
+    n, p = F.col("deployments"), F.col("prev_month_deployments")
+    prev = F.lag("deployments").over(Window.partitionBy(by).orderBy("year_month"))
+    return trends.drop("prev_month_deployments", "deployment_growth_pct").withColumn("prev_month_deployments", prev).withColumn(
+        "deployment_growth_pct", r2(F.try_divide(F.lit(100.0) * (n - p), p.cast("double")))
+    )
 
 
 def executive_summary(

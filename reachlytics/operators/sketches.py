@@ -34,7 +34,7 @@ def approx_unique_clients(dep: DataFrame, by: Sequence[Column | str], rows_name:
     """Exact rows and estimated distinct non-NULL clients per group."""
     g = dep.groupBy(*by).agg(
         F.count(F.lit(1)).cast("bigint").alias(rows_name),
-        F.hll_sketch_agg(F.col("client_id"), HLL_LG_K).alias("_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("c"), "client_id"), HLL_LG_K).alias("_sketch"),  # the sketch skips empty text
     )
     return g.withColumn("approx_clients", F.coalesce(_estimate(F.col("_sketch")), F.lit(0).cast("bigint"))).drop("_sketch")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -409,9 +410,11 @@ def ingest_deployment_feed(spark, data_dir, out=None):
     return mnt.ingest_feed(read_table(spark, data_dir, "deployment_feed"), out or job_dir(spark, "ingest_deployment_feed"))
 
 
-def deployment_feed_rejects(spark, data_dir):
-    """Export lines that do not fit the schema, with the reason."""
-    return feed_rejects(read_table(spark, data_dir, "deployment_feed"))
+def deployment_feed_rejects(spark, data_dir, out=None):
+    """Write the export lines that do not fit the schema, with the reason, to a quarantine table and return it."""
+    out = out or job_dir(spark, "deployment_feed_rejects")
+    feed_rejects(read_table(spark, data_dir, "deployment_feed")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def write_monthly_deployments(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
@@ -485,9 +488,11 @@ def optimal_frequency_bootstrap(spark, data_dir, as_of=DEFAULT_AS_OF, replicates
     return mdl.optimal_frequency_bootstrap(_counts(spark, data_dir, as_of), replicates=replicates)
 
 
-def campaign_sql_reports(spark, data_dir, as_of=DEFAULT_AS_OF, report="executive_summary"):
-    """The analyses as session views and the SQL report queries; returns one report."""
-    return sqlrep.campaign_sql_reports(_log(spark, data_dir), as_of)[report]
+def campaign_sql_reports(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """The analyses as session views, and all SQL reports over them: a JSON text for each report's row."""
+    reports = sqlrep.campaign_sql_reports(_log(spark, data_dir), as_of)
+    rows = [df.select(F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("row")) for name, df in reports.items()]
+    return reduce(DataFrame.unionAll, rows)
 
 
 def response_by_weekday(spark, data_dir, as_of=DEFAULT_AS_OF):

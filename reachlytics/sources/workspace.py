@@ -77,14 +77,17 @@ def staged_copy(df: DataFrame, name: str = "staging"):
 
     Used to overwrite a table from data computed out of that same table: the
     copy is complete before the overwrite starts.  The folder was made by this
-    call and is removed when the block ends.
+    call and is removed when the block succeeds; if the overwrite fails, it is the
+    only complete copy and stays.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.parquet(path)
     try:
         yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    except BaseException as error:
+        error.add_note(f"The complete new content is kept at {path}")
+        raise
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -131,14 +131,14 @@ def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(int(buckets))).cast("int")
 
 
-def replace_partitions(df: DataFrame, path: str, by: str, spread: int = 8) -> None:
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
     """Overwrite only the ``by`` partitions present in ``df`` (other partitions stay).
 
     The new content is staged first (it may be computed from the table being
-    replaced) and each partition value is written by up to ``spread`` tasks.
+    replaced).
     """
     with staged_copy(df) as staged:
-        write_partitioned(staged, path, [by], spread)
+        write_partitioned(staged, path, [by])
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -3,10 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from reachlytics.functions.csv import split_fields
 from reachlytics.operators import campaigns as camp
 from reachlytics.operators import clients as cli
 from reachlytics.operators import frequency as fq
+from reachlytics.operators import sketches
 from reachlytics.operators.period import analysis_window
 from reachlytics.schema import deployment_schema
 
@@ -177,3 +180,25 @@ def test_frequency_impact_sample_floor_and_labels(spark):
     out = fq.frequency_impact(df).collect()
     assert [(r.contacts_last_30d, r.confidence_level, r.revenue_stddev) for r in out] == [(0, "Medium", 0.0)]
     assert len(fq.frequency_impact(df, min_sample=0).collect()) == 2
+
+
+def test_lines_are_split_from_left_to_right(spark):
+    lines = {
+        'T1,C"1,K1,x': ['T1', 'C"1,K1,x'],
+        'a,"b,c",d': ["a", '"b,c"', "d"],
+        'a"b,c"d,e': ['a"b,c"d', "e"],
+        '"a ""x, y""",': ['"a ""x, y"""', ""],
+        "": [""],
+        '"' * 100_000 + ",z": ['"' * 100_000, "z"],
+    }
+    df = spark.createDataFrame([(k,) for k in lines], "line string").select("line", split_fields(F.col("line")).alias("fields"))
+    assert {r.line: r.fields for r in df.collect()} == lines
+
+
+def test_no_contacts_give_no_rfm_scores(period):
+    assert cli.rfm_scores(period.limit(0)).count() == 0
+
+
+def test_an_empty_client_id_counts_as_a_client(spark):
+    log = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "client_id string")
+    assert sketches.approx_unique_clients(log, []).first().approx_clients == 3

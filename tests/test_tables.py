@@ -5,8 +5,12 @@ import datetime as dt
 import pytest
 
 from reachlytics.operators import feed, partitions as part, quality as q
+from reachlytics.operators.campaigns import monthly_trends
+from reachlytics.operators.period import analysis_window
+from reachlytics.plans import jobs
 from reachlytics.plans import maintenance as mnt
 from reachlytics.schema import LOG_HEADER, deployment_schema
+from reachlytics.sources.workspace import staged_copy
 
 D = dt.date
 SNAP = "clnt_id string, offr_id string, effect_date date"
@@ -198,3 +202,29 @@ def test_refresh_equals_full_recompute(spark, sf001, tmp_path):
     from collections import Counter
 
     assert Counter(rows_of(final)) == Counter(rows_of(expected.select(*final.columns)))
+
+
+def test_monthly_trends_follow_a_moving_period(spark, sf001, tmp_path):
+    log = jobs.read_deployments(spark, sf001)
+    for as_of in ("2025-05-31", "2025-08-31", "2025-08-31", "2025-03-15", "2025-06-10"):
+        got = mnt.refresh_monthly_trends(log, str(tmp_path), as_of)
+        assert sorted(map(str, got.collect())) == sorted(map(str, monthly_trends(analysis_window(log, as_of)).collect()))
+
+
+def test_rejected_lines_are_stored(spark, sf001, tmp_path):
+    returned = jobs.deployment_feed_rejects(spark, sf001, str(tmp_path / "rejects"))
+    assert returned.count() == spark.read.parquet(str(tmp_path / "rejects")).count() > 0
+
+
+def test_all_sql_reports_run(spark, sf001):
+    reports = {r.report for r in jobs.campaign_sql_reports(spark, sf001).collect()}
+    assert {"executive_summary", "best_frequency"} <= reports
+
+
+def test_failed_overwrite_keeps_the_new_content(spark, tmp_path):
+    kept = []
+    with pytest.raises(RuntimeError):
+        with staged_copy(spark.range(5)) as staged:
+            kept.append(staged)
+            raise RuntimeError("made-up storage failure")
+    assert kept[0].count() == 5
