@@ -39,8 +39,10 @@ from .common import (
     file_stream,
     path_exists,
     read_or_empty,
+    read_text_file,
     replace_partitions,
     run_until_caught_up,
+    write_text_file,
 )
 
 FEED_SCHEMA = T.StructType(
@@ -202,9 +204,14 @@ def stream_outcome_upserts(spark: SparkSession, target_rows: DataFrame, source:
     """
     table = f"{out}/target"
     cols = list(DEPLOYMENT_COLUMNS)
-    if not path_exists(spark, table):
+    loaded = f"{out}/target_loaded"  # written last: a first load that was cut off starts again
+    layout = read_text_file(spark, loaded)
+    if layout is not None and int(layout) != buckets:
+        raise ValueError(f"the table has {layout.strip()} buckets, not {buckets}")
+    if layout is None:
         base = target_rows.select(*cols).distinct().withColumn("bucket", bucket_of(F.col("tactic_id"), buckets))
         replace_partitions(base, table, "bucket")
+        write_text_file(spark, loaded, str(buckets))
     updates = file_stream(spark, source, UPDATE_SCHEMA, files_per_batch).where(F.col("tactic_id").isNotNull())
     winners = updates.groupBy("tactic_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in OUTCOME_COLUMNS]), F.struct("updated_at", "update_id")).alias("_fix")

@@ -3,11 +3,13 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 from reachlytics.operators.campaigns import campaign_performance
 from reachlytics.operators.period import analysis_window
 from reachlytics.schema import deployment_schema
 from reachlytics.streaming import jobs as sj
-from reachlytics.streaming.common import SlotTable
+from reachlytics.streaming.common import SlotTable, bucket_of
 
 from .oracle import rows_of
 
@@ -63,3 +65,18 @@ def test_slot_table_skips_committed_and_redoes_uncommitted(spark, tmp_path):
     assert [r.x for r in table.read().collect()] == [2]
     table.write(spark.createDataFrame([(3,)], "x int"), 2)
     assert [r.x for r in table.read().collect()] == [3] and table.last_batch() == 2
+
+
+def test_a_first_load_that_was_cut_off_starts_again(spark, tmp_path):
+    out = str(tmp_path / "out")
+    rows = spark.createDataFrame([_row(f"t{i}", "A", D(2025, 1, 1), 0, dt.datetime(2025, 3, 1)) for i in range(40)], deployment_schema())
+    part = rows.withColumn("bucket", bucket_of(rows.tactic_id, 4)).where("bucket < 2")
+    part.write.partitionBy("bucket").parquet(f"{out}/target")
+    spark.createDataFrame([], sj.UPDATE_SCHEMA).write.parquet(str(tmp_path / "in"))
+
+    def run(buckets):
+        return sj.stream_outcome_upserts(spark, rows, str(tmp_path / "in"), out, str(tmp_path / "ck"), buckets=buckets)
+
+    assert Counter(rows_of(run(4))) == Counter(rows_of(rows))
+    with pytest.raises(ValueError):
+        run(8)
