@@ -9,22 +9,20 @@ failure gives the same tables:
 * ``SlotTable``: a small table rewritten every batch, alternating between two
   folders; a commit file per batch names the folder it wrote, so a batch
   already committed is skipped and a half-written one is simply redone;
-* ``replace_partitions``: large tables laid out by a hash bucket of their key,
-  where a batch rewrites only the buckets it touches (dynamic partition
-  overwrite) from a staged copy of the new content.
+* ``BucketTable``: a large table laid out by a hash bucket of its key, where
+  each bucket alternates between two folders in the same way, so a batch
+  rewrites only the buckets it touches and never the version being read.
 """
 
 from __future__ import annotations
 
 import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.sinks import write_partitioned
-from ..sources.workspace import staged_copy
-
-DEFAULT_BUCKETS = 64
 
 
 def _fs(spark: SparkSession, path: str):
@@ -83,66 +81,106 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-class SlotTable:
-    """A small table replaced once per batch, safely under replays.
+class _CommittedTable:
+    """A table whose readable version is named by its newest commit file, ``path/_commits/<batch>.json``.
 
-    Versions alternate between ``path/slot=0`` and ``path/slot=1``.  Each
-    batch then adds a commit file ``path/_commits/<batch>.json`` naming its
-    slot; the newest commit file is the table.  Nothing is ever deleted, so a
-    failure at any point leaves the last committed version readable, and a
-    batch that failed before its commit simply writes its slot again.
+    Nothing is ever deleted before a newer commit, so a failure at any point
+    leaves the last committed version readable.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _commit(self) -> tuple[int, int] | None:
+    def _commit(self) -> dict | None:
         p, fs = _fs(self.spark, f"{self.path}/_commits")
         if not fs.exists(p):
             return None
         names = [str(st.getPath().getName()) for st in fs.listStatus(p)]
         done = sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
-        if not done:
-            return None
-        c = json.loads(read_text_file(self.spark, f"{self.path}/_commits/{done[-1]}"))
-        return int(c["batch"]), int(c["slot"])
+        return json.loads(read_text_file(self.spark, f"{self.path}/_commits/{done[-1]}")) if done else None
+
+    def _add_commit(self, batch_id: int, **version) -> None:
+        # Shifted by one, so that a first load (batch -1) sorts before batch 0.
+        write_text_file(self.spark, f"{self.path}/_commits/{int(batch_id) + 1:020d}.json",
+                        json.dumps({"batch": int(batch_id), **version}))
 
     def last_batch(self) -> int:
         c = self._commit()
-        return -1 if c is None else c[0]
+        return -1 if c is None else int(c["batch"])
+
+
+class SlotTable(_CommittedTable):
+    """A small table replaced once per batch, safely under replays.
+
+    Versions alternate between ``path/slot=0`` and ``path/slot=1``; the commit
+    names the slot.  A batch that failed before its commit simply writes its
+    slot again.
+    """
 
     def read(self) -> DataFrame | None:
         c = self._commit()
         if c is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/slot={c[1]}")
+        return self.spark.read.parquet(f"{self.path}/slot={c['slot']}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         c = self._commit()
-        slot = 0 if c is None else 1 - c[1]
+        slot = 0 if c is None else 1 - c["slot"]
         df.write.mode("overwrite").parquet(f"{self.path}/slot={slot}")
-        write_text_file(self.spark, f"{self.path}/_commits/{int(batch_id):020d}.json",
-                        json.dumps({"batch": int(batch_id), "slot": slot}))
+        self._add_commit(batch_id, slot=slot)
 
 
-def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Hash bucket of a key (NULL keys share bucket of their hash)."""
-    return F.pmod(F.xxhash64(key), F.lit(int(buckets))).cast("int")
+class BucketTable(_CommittedTable):
+    """A large table of which a batch rewrites only some hash buckets, safely under replays.
 
+    Rows carry their ``bucket`` (see ``bucket_of``).  Every bucket alternates
+    between ``path/slot=0`` and ``path/slot=1``; the commit holds one digit per
+    bucket, its current slot.  The number of buckets is part of the layout and
+    is checked whenever the table is opened.
+    """
 
-def replace_partitions(df: DataFrame, path: str, by: str) -> None:
-    """Overwrite only the ``by`` partitions present in ``df`` (other partitions stay).
+    def __init__(self, spark: SparkSession, path: str, buckets: int):
+        super().__init__(spark, path)
+        self.buckets = int(buckets)
+        self._slots()
+
+    def _slots(self) -> str | None:
+        c = self._commit()
+        if c is not None and len(c["slots"]) != self.buckets:
+            raise ValueError(f"the table at {self.path} has {len(c['slots'])} buckets, not {self.buckets}")
+        return None if c is None else c["slots"]
+
+    @staticmethod
+    def _slot_in(slots: str) -> Column:
+        return F.substring(F.lit(slots), F.col("bucket") + 1, F.lit(1)).cast("int")
+
+    def read(self, only: list[int] | None = None) -> DataFrame | None:
+        """The committed rows with their ``bucket``, of all buckets or ``only`` some; None before the first commit.
+
+        Both conditions are on partition columns, so no other folder is read.
+        """
+        slots = self._slots()
+        if slots is None:
+            return None
+        rows = self.spark.read.parquet(self.path).where(F.col("slot") == self._slot_in(slots)).drop("slot")
+        return rows if only is None else rows.where(F.col("bucket").isin(only))
+
+    def write(self, df: DataFrame, batch_id: int, touched: list[int]) -> None:
+        """Replace the ``touched`` buckets by the rows of ``df``, which must hold at least one row of each
+        bucket that is not empty already; other buckets stay."""
+        slots = self._slots() or "0" * self.buckets
+        flip = set(touched)
+        new = "".join(str(1 - int(s)) if i in flip else s for i, s in enumerate(slots))
+        write_partitioned(df.withColumn("slot", self._slot_in(new)), self.path, ["slot", "bucket"])
+        self._add_commit(batch_id, slots=new)
 
-    The new content is staged first (it may be computed from the table being
-    replaced).
-    """
-    with staged_copy(df) as staged:
-        write_partitioned(staged, path, [by])
 
+def touched_buckets(df: DataFrame) -> list[int]:
+    """The buckets that rows of ``df`` fall into (at most the table's number of buckets)."""
+    return sorted(r.bucket for r in df.select("bucket").distinct().collect())
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, or an empty table of ``schema`` when nothing was written yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """Hash bucket of a key (NULL keys share bucket of their hash)."""
+    return F.pmod(F.xxhash64(key), F.lit(int(buckets))).cast("int")

@@ -33,17 +33,8 @@ from ..operators.feed import feed_rejects, parse_feed
 from ..operators.partitions import OVERLAP_COLUMNS, verdict
 from ..operators.period import analysis_window
 from ..schema import DEPLOYMENT_COLUMNS, OUTCOME_COLUMNS, deployment_schema
-from .common import (
-    SlotTable,
-    bucket_of,
-    file_stream,
-    path_exists,
-    read_or_empty,
-    read_text_file,
-    replace_partitions,
-    run_until_caught_up,
-    write_text_file,
-)
+from ..sources.sinks import write_partitioned
+from .common import BucketTable, SlotTable, bucket_of, file_stream, path_exists, run_until_caught_up, touched_buckets
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())]
@@ -163,28 +154,29 @@ def stream_client_engagement(spark: SparkSession, source: str, out: str, checkpo
                              as_of=DEFAULT_AS_OF, files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
     """Per-client engagement kept current: the state store holds each client's running sums;
     every batch rewrites only the result buckets of the clients it changed."""
-    table = f"{out}/result"
+    table = BucketTable(spark, f"{out}/result", buckets)
     stream = analysis_window(file_stream(spark, source, deployment_schema(), files_per_batch), as_of)
     agg = stream.groupBy("client_id").agg(F.count(F.lit(1)).alias("total_contacts"), *engagement_sums())
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        if batch.isEmpty() or batch_id <= table.last_batch():
             return
         changed = finish_client_engagement(batch, as_of).withColumn("bucket", bucket_of(F.col("client_id"), buckets))
-        if path_exists(spark, table):
-            touched = changed.select("bucket").distinct()
-            current = spark.read.parquet(table).join(touched, "bucket", "left_semi")
+        touched = touched_buckets(changed)
+        current = table.read(touched)
+        if current is not None:
             kept = current.join(changed.select("client_id"), _null_safe_on(current, changed, ["client_id"]), "left_anti")
             changed = kept.unionByName(changed)
-        replace_partitions(changed, table, "bucket")
+        table.write(changed, batch_id, touched)
 
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(body), checkpoint)
-    if not path_exists(spark, table):
+    result = table.read()
+    if result is None:
         empty = spark.createDataFrame([], deployment_schema()).groupBy("client_id").agg(
             F.count(F.lit(1)).alias("total_contacts"), *engagement_sums()
         )
         return finish_client_engagement(empty, as_of)
-    return spark.read.parquet(table).drop("bucket")
+    return result.drop("bucket")
 
 
 # --- outcome upserts -----------------------------------------------------------------------------
@@ -202,26 +194,22 @@ def stream_outcome_upserts(spark: SparkSession, target_rows: DataFrame, source:
     corrections rewrites a small share of it.  The bucket count is part of the
     table's layout and must stay the same across runs.
     """
-    table = f"{out}/target"
+    table = BucketTable(spark, f"{out}/target", buckets)
     cols = list(DEPLOYMENT_COLUMNS)
-    loaded = f"{out}/target_loaded"  # written last: a first load that was cut off starts again
-    layout = read_text_file(spark, loaded)
-    if layout is not None and int(layout) != buckets:
-        raise ValueError(f"the table has {layout.strip()} buckets, not {buckets}")
-    if layout is None:
+    if table.read() is None:  # also after a first load that was cut off before its commit
         base = target_rows.select(*cols).distinct().withColumn("bucket", bucket_of(F.col("tactic_id"), buckets))
-        replace_partitions(base, table, "bucket")
-        write_text_file(spark, loaded, str(buckets))
+        table.write(base, -1, list(range(buckets)))
     updates = file_stream(spark, source, UPDATE_SCHEMA, files_per_batch).where(F.col("tactic_id").isNotNull())
     winners = updates.groupBy("tactic_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in OUTCOME_COLUMNS]), F.struct("updated_at", "update_id")).alias("_fix")
     )
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        if batch.isEmpty() or batch_id <= table.last_batch():
             return
         fixes = batch.withColumn("bucket", bucket_of(F.col("tactic_id"), buckets))
-        current = spark.read.parquet(table).join(fixes.select("bucket").distinct(), "bucket", "left_semi")
+        touched = touched_buckets(fixes)
+        current = table.read(touched)
         j = current.join(fixes.drop("bucket"), "tactic_id", "left")
         merged = j.select(
             *[
@@ -230,10 +218,10 @@ def stream_outcome_upserts(spark: SparkSession, target_rows: DataFrame, source:
             ],
             "bucket",
         )
-        replace_partitions(merged, table, "bucket")
+        table.write(merged, batch_id, touched)
 
     run_until_caught_up(winners.writeStream.outputMode("update").foreachBatch(body), checkpoint)
-    return spark.read.parquet(table).select(*cols)
+    return table.read().select(*cols)
 
 
 # --- contact alerts ------------------------------------------------------------------------------
@@ -248,43 +236,42 @@ def stream_contact_alerts(spark: SparkSession, source: str, out: str, checkpoint
     so a late row can raise or raise the count of an alert for an earlier day
     and each alert is listed once.
     """
-    day_table, alert_table = f"{out}/days", f"{out}/alerts"
+    day_table, alert_table = BucketTable(spark, f"{out}/days", buckets), BucketTable(spark, f"{out}/alerts", buckets)
     stream = file_stream(spark, source, deployment_schema(), files_per_batch).where(
         F.col("client_id").isNotNull() & F.col("deployment_date").isNotNull()
     )
     per_day = stream.groupBy("client_id", "deployment_date").agg(F.count(F.lit(1)).alias("contacts"))
-    day_schema = T.StructType(
-        [T.StructField("client_id", T.StringType()), T.StructField("deployment_date", T.DateType()),
-         T.StructField("contacts", T.LongType()), T.StructField("bucket", T.IntegerType())]
-    )
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        if batch.isEmpty() or batch_id <= alert_table.last_batch():
             return
         changed = batch.withColumn("bucket", bucket_of(F.col("client_id"), buckets))
-        touched = changed.select("bucket").distinct()
-        current = read_or_empty(spark, day_table, day_schema).join(touched, "bucket", "left_semi")
-        kept = current.join(changed.select("client_id", "deployment_date"), ["client_id", "deployment_date"], "left_anti")
-        replace_partitions(kept.unionByName(changed.select(*kept.columns)), day_table, "bucket")
-        fresh = spark.read.parquet(day_table).join(touched, "bucket", "left_semi")
+        touched = touched_buckets(changed)
+        if batch_id > day_table.last_batch():
+            current = day_table.read(touched)
+            if current is None:
+                day_table.write(changed, batch_id, touched)
+            else:
+                kept = current.join(changed.select("client_id", "deployment_date"), ["client_id", "deployment_date"], "left_anti")
+                day_table.write(kept.unionByName(changed), batch_id, touched)
+        fresh = day_table.read(touched)
         w = Window.partitionBy("client_id").orderBy(F.unix_date("deployment_date")).rangeBetween(-(int(days) - 1), 0)
         counted = fresh.select("client_id", "deployment_date", "bucket", F.sum("contacts").over(w).alias("window_contacts"))
         alerts = counted.where(F.col("window_contacts") >= int(min_contacts)).select(
             "client_id", F.col("deployment_date").alias("alert_date"), F.col("window_contacts").cast("bigint"), "bucket"
         )
-        # Buckets without any alert still need their old alerts replaced.
-        empty_marker = touched.join(alerts.select("bucket").distinct(), "bucket", "left_anti").select(
+        # A bucket without any alert gets an empty row, so that it replaces the bucket's old alerts.
+        marker = fresh.select("bucket").distinct().select(
             F.lit(None).cast("string").alias("client_id"), F.lit(None).cast("date").alias("alert_date"),
             F.lit(None).cast("bigint").alias("window_contacts"), "bucket",
         )
-        replace_partitions(alerts.unionByName(empty_marker), alert_table, "bucket")
+        alert_table.write(alerts.unionByName(marker), batch_id, touched)
 
     run_until_caught_up(per_day.writeStream.outputMode("update").foreachBatch(body), checkpoint)
-    alert_schema = T.StructType(
-        [T.StructField("client_id", T.StringType()), T.StructField("alert_date", T.DateType()),
-         T.StructField("window_contacts", T.LongType()), T.StructField("bucket", T.IntegerType())]
-    )
-    return read_or_empty(spark, alert_table, alert_schema).where(F.col("client_id").isNotNull()).drop("bucket")
+    alerts = alert_table.read()
+    if alerts is None:
+        return spark.createDataFrame([], "client_id string, alert_date date, window_contacts bigint")
+    return alerts.where(F.col("client_id").isNotNull()).drop("bucket")
 
 
 # --- feed ingest ---------------------------------------------------------------------------------
@@ -356,7 +343,7 @@ def stream_load_pattern_monitor(spark: SparkSession, source: str, schema: T.Stru
             F.count_if(F.col("_nr").isNotNull() & F.col("_or").isNull()).cast("bigint").alias("only_in_new"),
             F.count_if(F.col("_nr").isNull() & F.col("_or").isNotNull()).cast("bigint").alias("only_in_old"),
         )
-        replace_partitions(pairs, pairs_path, "new_date")
+        write_partitioned(pairs, pairs_path, ["new_date"])
         all_days = spark.read.parquet(presence_path).where(F.col("batch") <= batch_id).select(date_col).distinct()
         bounds = all_days.agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
         cal = bounds.where(F.date_add("_lo", 1) <= F.col("_hi")).select(

@@ -4,12 +4,13 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reachlytics.operators.campaigns import campaign_performance
 from reachlytics.operators.period import analysis_window
 from reachlytics.schema import deployment_schema
 from reachlytics.streaming import jobs as sj
-from reachlytics.streaming.common import SlotTable, bucket_of
+from reachlytics.streaming.common import BucketTable, SlotTable, bucket_of
 
 from .oracle import rows_of
 
@@ -71,7 +72,7 @@ def test_a_first_load_that_was_cut_off_starts_again(spark, tmp_path):
     out = str(tmp_path / "out")
     rows = spark.createDataFrame([_row(f"t{i}", "A", D(2025, 1, 1), 0, dt.datetime(2025, 3, 1)) for i in range(40)], deployment_schema())
     part = rows.withColumn("bucket", bucket_of(rows.tactic_id, 4)).where("bucket < 2")
-    part.write.partitionBy("bucket").parquet(f"{out}/target")
+    part.selectExpr("*", "1 AS slot").write.partitionBy("slot", "bucket").parquet(f"{out}/target")
     spark.createDataFrame([], sj.UPDATE_SCHEMA).write.parquet(str(tmp_path / "in"))
 
     def run(buckets):
@@ -80,3 +81,24 @@ def test_a_first_load_that_was_cut_off_starts_again(spark, tmp_path):
     assert Counter(rows_of(run(4))) == Counter(rows_of(rows))
     with pytest.raises(ValueError):
         run(8)
+
+
+def test_bucket_table_keeps_every_row_when_a_write_is_cut_off(spark, tmp_path):
+    path = str(tmp_path / "t")
+    table = BucketTable(spark, path, 4)
+    assert table.read() is None
+    rows = spark.range(40).withColumn("bucket", bucket_of(F.col("id"), 4)).withColumn("v", F.lit(0))
+    table.write(rows, 0, [0, 1, 2, 3])
+    changed = rows.where("bucket IN (1, 2)").withColumn("v", F.lit(1))
+    # A batch that replaced one of its two buckets and stopped before its commit.
+    changed.where("bucket = 1").limit(1).selectExpr("*", "0 AS slot").write.partitionBy("slot", "bucket").mode("append").parquet(path)
+    assert Counter(rows_of(BucketTable(spark, path, 4).read().select("id", "bucket", "v"))) == Counter(rows_of(rows))
+    table.write(changed, 1, [1, 2])
+    want = changed.unionByName(rows.where("bucket IN (0, 3)"))
+    assert Counter(rows_of(table.read().select("id", "bucket", "v"))) == Counter(rows_of(want))
+    assert table.read([1]).select("bucket").distinct().count() == 1 and table.last_batch() == 1
+    # The next version of a bucket is computed from the one being read.
+    table.write(table.read([1]).withColumn("v", F.col("v") + 1), 2, [1])
+    assert {(r.bucket, r.v) for r in table.read().collect()} == {(0, 0), (1, 2), (2, 1), (3, 0)}
+    with pytest.raises(ValueError):
+        BucketTable(spark, path, 8)
