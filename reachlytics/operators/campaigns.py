@@ -96,17 +96,22 @@ def monthly_trends(
     by: str = "channel",
     percent: bool = True,
     rounded: bool = True,
+    count: str = "rows",
 ) -> DataFrame:
     """Monthly volume, distinct clients, rates and revenue per ``by`` value, with growth
     over that value's previous month with data (no gap filling).
 
     Rates divide by the row count, so a NULL flag counts as a non-response;
-    ``skip_null_flags=True`` divides by the non-NULL flags instead.
+    ``skip_null_flags=True`` divides by the non-NULL flags instead.  With
+    ``count="ids"`` only rows carrying a deployment id count as deployments.
     """
+    if count not in ("rows", "ids"):
+        raise ValueError("count must be 'rows' or 'ids'")
+    n = F.count(F.lit(1)) if count == "rows" else F.count(F.col("tactic_id"))
     scale = 100.0 if percent else 1.0
     rnd = r2 if rounded else (lambda c: c)
     g = dep.groupBy(year_month("deployment_date").alias("year_month"), by).agg(
-        F.count(F.lit(1)).alias("deployments"),
+        n.alias("deployments"),
         F.count_distinct("client_id").alias("unique_clients"),
         F.sum("response_flag").alias("_r"),
         F.count("response_flag").alias("_rm"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import DEFAULT_AS_OF, to_date
 from ..functions.metrics import money, money_ratio, money_sum, r2
 from ..functions.ranking import count_below
+from ..sources.workspace import cut_lineage
 
 ENGAGEMENT_COLUMNS = (
     "client_id",
@@ -189,44 +190,40 @@ def rfm_scores(dep: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 for every (non-NULL) client by rank among all clients.
 
     For a value x among N clients, ``q(x) = 1 + floor(5 L / N)`` with L the
-    clients holding a strictly smaller value; ties share q.  Each measure is
-    reduced to its distinct values with client counts, ``count_below`` ranks
-    those without a single-task sort, and the scores join back by value.
+    clients holding a strictly smaller value; ties share q.  So q rises where x
+    passes one of four order statistics.  These bounds come from each measure's
+    distinct values, and every client is scored against them in place: no join
+    and no sort of clients.  The per-client totals are checkpointed, so the log
+    is read once.
     """
     day = to_date(as_of)
-    per = dep.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
+    per = cut_lineage(dep.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
         F.datediff(F.lit(day), F.max("deployment_date")).cast("int").alias("recency_days"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
         F.coalesce(money_sum("revenue").cast("double"), F.lit(0.0)).alias("monetary"),
-    )
-    out = per
-    for col_name, alias in (("recency_days", "_qr"), ("frequency", "_qf"), ("monetary", "_qm")):
-        vals = per.groupBy(col_name).agg(F.count(F.lit(1)).alias("_cnt"))
-        if col_name == "monetary":
-            ranked = count_below(vals, col_name, "_cnt")
+    ))
+
+    def fifth(measure: str) -> Column:
+        values = per.groupBy(measure).agg(F.count(F.lit(1)).alias("_cnt"))
+        if measure == "monetary":
+            ranked = count_below(values, measure, "_cnt")
         else:
             # Recency takes at most one value per day of the period and a contact
             # count at most sqrt(2 x rows) distinct values, so one ordered window
             # over the distinct values is bounded.
-            ranked = vals.select(
-                col_name,
-                F.coalesce(F.sum("_cnt").over(Window.orderBy(col_name).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_below"),
+            ranked = values.select(
+                measure,
+                F.coalesce(F.sum("_cnt").over(Window.orderBy(measure).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_below"),
                 F.sum("_cnt").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
             )
-        q = (F.lit(1) + F.floor(F.lit(5) * F.col("_below") / F.col("_total"))).cast("int")
-        out = out.join(ranked.select(col_name, q.alias(alias)), col_name, "left")
-    return out.select(
-        "client_id",
-        "recency_days",
-        "frequency",
-        "monetary",
-        (F.lit(6) - F.col("_qr")).cast("int").alias("r_score"),
-        F.col("_qf").alias("f_score"),
-        F.col("_qm").alias("m_score"),
-        F.concat(
-            (F.lit(6) - F.col("_qr")).cast("string"), F.col("_qf").cast("string"), F.col("_qm").cast("string")
-        ).alias("rfm_code"),
-    )
+        # The k-th bound is the largest value with 5 L < k N.
+        bounds = ranked.agg(
+            F.array(*[F.max(F.when(F.lit(5) * F.col("_below") < F.lit(k) * F.col("_total"), F.col(measure))) for k in range(1, 5)])
+        ).scalar()
+        return sum(((F.col(measure) > bounds[k]).cast("int") for k in range(4)), F.lit(1))
+
+    scored = per.select("*", (F.lit(6) - fifth("recency_days")).alias("r_score"), fifth("frequency").alias("f_score"), fifth("monetary").alias("m_score"))
+    return scored.withColumn("rfm_code", F.concat("r_score", "f_score", "m_score"))
 
 
 def revenue_by_segment_month(dep: DataFrame, segments: DataFrame) -> DataFrame:

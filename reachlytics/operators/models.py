@@ -10,19 +10,21 @@ most one row per (channel, contact count).
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_AS_OF, to_date
 from ..functions.metrics import r2
+from ..sources.workspace import cut_lineage
 
 KMEANS_FEATURES = ("response_rate", "conversion_rate", "revenue_per_contact")
 
@@ -37,15 +39,15 @@ def _nearest(centres: list[tuple[float, ...]], dims: int):
     return cluster.cast("int"), F.sqrt(best)
 
 
-def client_kmeans_segments(engagement: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 200, polish_iter: int = 100) -> DataFrame:
+def client_kmeans_segments(engagement: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 200) -> DataFrame:
     """Cluster clients by standardized response rate, conversion rate and revenue per contact.
 
     Features are z-scores over the clients (population standard deviation,
     0 when it is 0; NULL counts as 0).  MLlib k-means (k-means|| start) finds
-    the clusters; Lloyd steps then run until no centre moves, so the result is
-    a fixed point: each centre is the mean of its members and every client sits
-    with its nearest centre.  Each step is one aggregate over the clients; only
-    the k centres come back to the driver.
+    the clusters; Lloyd steps then run until no client changes its cluster, so
+    the result is a fixed point: each centre is the mean of its members and every
+    client sits with its nearest centre.  Each step is one aggregate over the
+    checkpointed features; only the k centres come back to the driver.
     """
     e = engagement.where(F.col("client_id").isNotNull()).select(
         "client_id", *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in KMEANS_FEATURES]
@@ -56,36 +58,34 @@ def client_kmeans_segments(engagement: DataFrame, k: int = 5, seed: int = 7, max
     for c in KMEANS_FEATURES:
         m, s = stats[f"_m_{c}"] or 0.0, stats[f"_s_{c}"] or 0.0
         z.append((F.col(c) - F.lit(m)) / F.lit(s) if s > 0 else F.lit(0.0))
-    zdf = e.select("client_id", *[x.alias(f"_z{i}") for i, x in enumerate(z)]).persist()
-    try:
-        distinct_points = zdf.select(*[f"_z{i}" for i in range(dims)]).distinct().limit(int(k)).count()
-        if distinct_points == 0:
-            return zdf.select("client_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-        vec = VectorAssembler(inputCols=[f"_z{i}" for i in range(dims)], outputCol="features").transform(zdf)
-        model = KMeans(k=min(int(k), distinct_points), seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vec)
-        centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-        for _ in range(polish_iter):
-            cluster, dist = _nearest(centres, dims)
-            means = zdf.select(cluster.alias("_c"), *[f"_z{i}" for i in range(dims)]).groupBy("_c").agg(
-                *[F.avg(f"_z{i}").alias(f"_m{i}") for i in range(dims)]
-            ).collect()
-            moved = list(centres)
-            for r in means:
-                moved[r["_c"]] = tuple(float(r[f"_m{i}"]) for i in range(dims))
-            empty = sorted(set(range(len(centres))) - {r["_c"] for r in means})
-            if empty:
-                # An empty cluster restarts at the client farthest from its own centre.
-                far = zdf.select(dist.alias("_d"), *[f"_z{i}" for i in range(dims)]).agg(
-                    F.max_by(F.struct(*[f"_z{i}" for i in range(dims)]), "_d").alias("_p")
-                ).first()["_p"]
-                moved[empty[0]] = tuple(float(far[f"_z{i}"]) for i in range(dims))
-            if moved == centres:
-                break
-            centres = moved
+    axes = [f"_z{i}" for i in range(dims)]
+    zdf = cut_lineage(e.select("client_id", *[x.alias(a) for x, a in zip(z, axes)]))
+    distinct_points = zdf.select(*axes).distinct().limit(int(k)).count()
+    if distinct_points == 0:
+        return zdf.select("client_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    vec = VectorAssembler(inputCols=axes, outputCol="features").transform(zdf)
+    model = KMeans(k=min(int(k), distinct_points), seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vec)
+    centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+    before, spread = F.lit(-1), float("inf")
+    while True:
         cluster, dist = _nearest(centres, dims)
-        return zdf.select("client_id", cluster.alias("cluster"), dist.alias("distance"))
-    finally:
-        zdf.unpersist()
+        members = zdf.select(cluster.alias("_c"), (cluster != before).alias("_moved"), (dist * dist).alias("_d2"), *axes).groupBy("_c").agg(
+            F.count_if("_moved").alias("_moved"), F.sum("_d2").alias("_d2"), *[F.avg(a).alias(a) for a in axes]
+        ).collect()
+        total = sum(r["_d2"] for r in members)
+        empty = sorted(set(range(len(centres))) - {r["_c"] for r in members})
+        # Every step lowers the squared distances until the clusters are stable; a step that
+        # moves clients without lowering them only settles ties within rounding.
+        if not empty and (total >= spread or not any(r["_moved"] for r in members)):
+            return zdf.select("client_id", cluster.alias("cluster"), dist.alias("distance"))
+        before, spread = cluster, total
+        for r in members:
+            centres[r["_c"]] = tuple(float(r[a]) for a in axes)
+        if empty:
+            # An empty cluster restarts at the client farthest from its own centre.
+            far = zdf.select(dist.alias("_d"), *axes).agg(F.max_by(F.struct(*axes), "_d").alias("_p")).first()["_p"]
+            centres[empty[0]] = tuple(float(far[a]) for a in axes)
+            spread = float("inf")
 
 
 def frequency_response_curve(freq: DataFrame, window: int = 30) -> DataFrame:
@@ -160,6 +160,8 @@ def response_propensity_model(freq: DataFrame, cutoff="2025-05-31", reg: float =
         ),
         LogisticRegression(regParam=reg, maxIter=50, standardization=True),
     ]
+    if train.isEmpty():
+        raise ValueError(f"no contact up to {day} has a known response to learn from")
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(score)
     return scored.select(
@@ -180,8 +182,6 @@ def client_conversion_propensity(dep: DataFrame, as_of=DEFAULT_AS_OF, horizon_da
     after = c.where(F.col("deployment_date") > F.lit(cut)).groupBy("client_id").agg(
         F.max((F.col("conversion_flag") == 1).cast("int")).alias("label")
     )
-    chans = ("EMAIL", "SMS", "MAIL", "PUSH", "CALL")
-    ch = F.upper(F.trim(F.col("channel")))
     feats = hist.groupBy("client_id").agg(
         F.log1p(F.count(F.lit(1))).alias("f_contacts"),
         F.avg((F.col("response_flag") == 1).cast("double")).alias("f_resp"),
@@ -189,49 +189,63 @@ def client_conversion_propensity(dep: DataFrame, as_of=DEFAULT_AS_OF, horizon_da
         F.log1p(F.greatest(F.coalesce(F.sum("revenue"), F.lit(0.0)), F.lit(0.0))).alias("f_rev"),
         F.log1p(F.datediff(F.lit(cut), F.max("deployment_date")).cast("double")).alias("f_recency"),
         F.log1p(F.datediff(F.max("deployment_date"), F.min("deployment_date")).cast("double")).alias("f_tenure"),
-        *[F.max((ch == F.lit(x)).cast("double")).alias(f"f_{x.lower()}") for x in chans],
+        # At most one entry per channel in use.
+        F.collect_set(F.coalesce(F.upper(F.trim(F.col("channel"))), F.lit(""))).alias("_channels"),
     )
     data = feats.join(after, "client_id", "left").select(
         "*", F.coalesce(F.col("label"), F.lit(0)).cast("int").alias("_label")
     ).drop("label").withColumnRenamed("_label", "label")
     cols = [x for x in data.columns if x.startswith("f_")]
     filled = data.fillna(0.0, subset=cols)
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(filled).withColumn("_y", F.col("label").cast("double"))
-    model = LogisticRegression(labelCol="_y", regParam=reg, maxIter=50).fit(vec)
-    return model.transform(vec).select("client_id", "label", vector_to_array("probability")[1].alias("probability"))
+    if filled.isEmpty():
+        raise ValueError(f"no client has contacts up to {cut} to learn from")
+    model = Pipeline(stages=[
+        CountVectorizer(inputCol="_channels", outputCol="_used", binary=True),
+        VectorAssembler(inputCols=[*cols, "_used"], outputCol="features"),
+        LogisticRegression(labelCol="_y", regParam=reg, maxIter=50),
+    ]).fit(filled.withColumn("_y", F.col("label").cast("double")))
+    return model.transform(filled).select("client_id", "label", vector_to_array("probability")[1].alias("probability"))
 
 
-# Poisson(1) cumulative probabilities P(W <= k) for k = 0..7, used to draw
-# bootstrap weights from a uniform hash value.
-POISSON_ONE_CDF = (0.36787944, 0.73575888, 0.91969860, 0.98101184, 0.99634015, 0.99940582, 0.99991676, 0.99998975)
+def _poisson_one_steps() -> list[float]:
+    """Cumulative probabilities of a Poisson(1) weight, up to what a 52-bit uniform number can tell apart from 1."""
+    steps, term, total, k = [], math.exp(-1), 0.0, 0
+    while 1 - total > 2.0**-52 and term > 2.0**-53:
+        total += term
+        steps.append(total)
+        k += 1
+        term /= k
+    return steps
 
 
 def optimal_frequency_bootstrap(freq: DataFrame, replicates: int = 200, min_sample: int = 100, window: int = 30,
-                                level: float = 0.95, seed: int = 17) -> DataFrame:
+                                level: float = 0.95, seed: int = 17, blocks: int = 1000) -> DataFrame:
     """Resampled confidence intervals of conversion rate and mean revenue per channel and contact count,
     and how often each cell is its channel's best by mean revenue across resamples.
 
-    Poisson bootstrap: each row gets, per replicate, a Poisson(1) weight drawn
-    from a hash of the row and the replicate number, so the resamples are
-    reproducible and survive task retries.  Replicates are expanded and
-    aggregated map-side per (channel, count, replicate), so the shuffle holds
-    one row per cell and replicate, whatever the size of the log.
+    Block bootstrap: one pass sums the rows of each cell into at most ``blocks``
+    blocks by a hash of the row; each replicate then gives every block a
+    Poisson(1) weight drawn from a hash of the block and the replicate number.
+    The resampling work depends on the number of cells, not on the size of the
+    log, and the draws are reproducible and survive task retries.
     """
     bucket = f"contacts_last_{window}d"
-    base = freq.select("channel", bucket, "conversion_flag", "revenue", F.xxhash64(*freq.columns).alias("_h"))
-    rep = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))).alias("_b"))
-    u = (F.xxhash64("_h", "_b", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)).cast("double")) / F.lit(float(1 << 52))
-    weight = sum((F.when(u > F.lit(p), 1).otherwise(0) for p in POISSON_ONE_CDF), F.lit(0))
-    rep = rep.withColumn("_w", weight).where(F.col("_w") > 0)
+    block = F.pmod(F.xxhash64(*freq.columns), F.lit(int(blocks))).alias("_block")
+    sums = freq.groupBy("channel", bucket, block).agg(
+        F.count("conversion_flag").alias("_cn"), F.sum("conversion_flag").alias("_cs"),
+        F.count("revenue").alias("_vn"), F.sum("revenue").alias("_vs"),
+    )
+    rep = sums.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))).alias("_b"))
+    draw = F.xxhash64("channel", bucket, "_block", "_b", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1))
+    u = draw.cast("double") / F.lit(float(1 << 52))
+    weight = sum(((F.col("_u") > F.lit(p)).cast("int") for p in _poisson_one_steps()), F.lit(0))
+    rep = rep.withColumn("_u", u).withColumn("_w", weight).where(F.col("_w") > 0)
     cells = rep.groupBy("channel", bucket, "_b").agg(
-        F.sum(F.when(F.col("conversion_flag").isNotNull(), F.col("_w"))).alias("_cw"),
-        F.sum(F.col("_w") * F.col("conversion_flag")).alias("_cs"),
-        F.sum(F.when(F.col("revenue").isNotNull(), F.col("_w"))).alias("_vw"),
-        F.sum(F.col("_w") * F.col("revenue")).alias("_vs"),
+        *[F.sum(F.col("_w") * F.col(c)).alias(c) for c in ("_cn", "_cs", "_vn", "_vs")]
     ).select(
         "channel", bucket, "_b",
-        (F.lit(100.0) * F.col("_cs") / F.col("_cw")).alias("_conv"),
-        (F.col("_vs") / F.col("_vw")).alias("_rev"),
+        F.try_divide(F.lit(100.0) * F.col("_cs"), F.col("_cn").cast("double")).alias("_conv"),
+        F.try_divide(F.col("_vs"), F.col("_vn").cast("double")).alias("_rev"),
     )
     observed = freq.groupBy("channel", bucket).agg(
         F.count(F.lit(1)).alias("sample_size"),

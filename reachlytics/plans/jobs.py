@@ -2,7 +2,10 @@
 
 Each function takes a session and the folder holding the Parquet tables
 (``deployments.parquet``, ``offer_snapshots.parquet``, ...) plus the job's own
-parameters with their usual defaults, and returns a DataFrame.  Jobs that write
+parameters with their usual defaults, and returns a DataFrame.  A job on the
+contact log alone also takes the log itself in place of the folder, so it runs
+on a CSV export (``read_deployments_csv``) or a catalog table
+(``read_deployments_catalog``) just as well.  Jobs that write
 tables put them in the session's shared job folder (see
 ``sources.workspace``) unless an output path is given.
 """
@@ -30,7 +33,7 @@ from ..operators import quality as qual
 from ..operators import sketches as sk
 from ..operators.feed import feed_rejects
 from ..operators.period import analysis_window as _window
-from ..sources.tables import read_deployments_table, read_partition as _read_partition, read_table, table_path
+from ..sources.tables import conform_deployments, read_deployments_table, read_partition as _read_partition, read_table, table_path
 from ..sources.workspace import job_dir
 from . import maintenance as mnt
 from . import report as rep
@@ -40,11 +43,11 @@ OLD_DATE = "2025-08-19"
 NEW_DATE = "2025-08-20"
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_deployments_table(spark, data_dir)
+def _log(spark: SparkSession, data_dir: str | DataFrame) -> DataFrame:
+    return conform_deployments(data_dir) if isinstance(data_dir, DataFrame) else read_deployments_table(spark, data_dir)
 
 
-def _period(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, months: int = 18, days: int | None = None) -> DataFrame:
+def _period(spark: SparkSession, data_dir: str | DataFrame, as_of=DEFAULT_AS_OF, months: int = 18, days: int | None = None) -> DataFrame:
     return _window(_log(spark, data_dir), as_of, months, days)
 
 
@@ -425,6 +428,8 @@ def write_monthly_deployments(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
 def refresh_monthly_trends(spark, data_dir, as_of=DEFAULT_AS_OF, state=None):
     """Monthly trends kept up to date incrementally from the rows loaded since the last run."""
     if state is None:
+        if isinstance(data_dir, DataFrame):
+            raise ValueError("name the folder that keeps the state of this log")
         # One stored state per data folder, so runs over different data never mix.
         state = job_dir(spark, "refresh_monthly_trends", hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16])
     return mnt.refresh_monthly_trends(_log(spark, data_dir), state, as_of)

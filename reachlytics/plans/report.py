@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import DEFAULT_AS_OF, to_date
 from ..operators.campaigns import campaign_performance, executive_summary, monthly_trends, top_campaigns
 from ..operators.clients import client_engagement, client_segments
-from ..operators.frequency import contact_counts, contact_frequency, frequency_impact, optimal_frequency, top_frequencies
+from ..operators.frequency import best_frequency, contact_counts, frequency_impact, optimal_frequency, top_frequencies
 from ..operators.period import analysis_window
 from ..sources.sinks import write_concurrently, write_result, write_text
 
@@ -34,9 +34,6 @@ REPORT_INPUT_COLUMNS = (
     "revenue",
 )
 
-# Tables the report job writes, in the order it writes them.
-REPORT_TABLES = ("campaign_performance", "frequency_impact", "client_segments", "optimal_frequency", "monthly_trends")
-
 
 def default_generated_at(as_of=DEFAULT_AS_OF) -> dt.datetime:
     """A reproducible report time: midnight at the start of ``as_of``."""
@@ -113,27 +110,6 @@ def report_lines(summary: DataFrame, top: DataFrame, frequencies: DataFrame, top
     return header.unionByName(camp).unionByName(mid).unionByName(freq)
 
 
-def build_analyses(dep: DataFrame, as_of=DEFAULT_AS_OF, title: str = DEFAULT_TITLE, generated_at=None) -> dict[str, DataFrame]:
-    """Every analysis of the report over period rows ``dep``, keyed by name (lazy DataFrames)."""
-    freq = contact_frequency(dep)
-    perf = campaign_performance(dep)
-    optimal = optimal_frequency(freq)
-    engagement = client_engagement(dep, as_of)
-    summary = executive_summary(dep, title, generated_at)
-    return {
-        "contact_frequency": freq,
-        "campaign_performance": perf,
-        "frequency_impact": frequency_impact(freq),
-        "client_engagement": engagement,
-        "client_segments": client_segments(engagement),
-        "optimal_frequency": optimal,
-        "monthly_trends": monthly_trends(dep),
-        "executive_summary": summary,
-        "top_campaigns": top_campaigns(perf),
-        "top_frequencies": top_frequencies(optimal),
-    }
-
-
 def campaign_report(
     log: DataFrame,
     out: str,
@@ -167,6 +143,7 @@ def campaign_report(
             "frequency_impact": (frequency_impact(freq), True),
             "client_segments": (segments, False),
             "optimal_frequency": (optimal, True),
+            "best_frequency": (best_frequency(optimal), True),
             "monthly_trends": (monthly_trends(dep), True),
             "executive_summary": (executive_summary(dep, title, generated_at), True),
         }

@@ -79,8 +79,3 @@ def read_partition(
     day = to_date(value)
     df = spark.read.parquet(root).where(F.col(column) == F.lit(day))
     return df.withColumn(tag, F.lit(day.isoformat()))
-
-
-def dated_partition(df: DataFrame, value, column: str = "effect_date") -> DataFrame:
-    """The rows of an already loaded dated table that belong to one partition."""
-    return df.where(F.col(column) == F.lit(to_date(value)))

@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from reachlytics.operators.campaigns import monthly_trends
 from reachlytics.operators.period import analysis_window
 from reachlytics.plans import jobs
 from reachlytics.plans.report import campaign_report, report_lines
@@ -91,3 +92,18 @@ def test_outcome_merge_in_place_is_idempotent(spark, sf001, tmp_path):
     twice = rows_of(merge_outcome_updates(spark.read.parquet(table), updates, table))
     assert Counter(once) == Counter(twice)
     assert len(once) == read_deployments_table(spark, sf001).distinct().count()
+
+
+def test_jobs_run_on_a_csv_export_and_a_catalog_table(spark, sf001, tmp_path):
+    log = read_deployments_table(spark, sf001)
+    path = str(tmp_path / "export")
+    log.select(*LOG_COLUMNS).write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(path)
+    log.createOrReplaceTempView("contact_log")
+    want = Counter(rows_of(jobs.campaign_performance(spark, sf001)))
+    assert Counter(rows_of(jobs.campaign_performance(spark, read_deployments_csv(spark, path)))) == want
+    assert Counter(rows_of(jobs.campaign_performance(spark, read_deployments_catalog(spark, "contact_log")))) == want
+    # Rows without an id are no deployments when ids are counted.
+    by_rows = monthly_trends(log).agg(F.sum("deployments")).first()[0]
+    by_ids = monthly_trends(log.withColumn("tactic_id", F.expr("IF(client_id < 'C001', NULL, tactic_id)")), count="ids").agg(F.sum("deployments")).first()[0]
+    assert by_rows == log.count() and by_ids == log.where("tactic_id IS NOT NULL AND NOT coalesce(client_id < 'C001', false)").count()

@@ -134,3 +134,23 @@ def test_kmeans_fills_every_cluster_with_five_distinct_points(spark):
     out = client_kmeans_segments(eng)
     assert out.select("cluster").distinct().count() == 5
     assert out.count() == len(points)
+
+
+def test_bootstrap_width_follows_the_known_spread(spark):
+    from reachlytics.operators.models import optimal_frequency_bootstrap
+
+    # Made-up outcomes for the test: 10,000 contacts, a fifth convert, revenue alternates between 0 and 100.
+    freq = spark.range(10000).selectExpr(
+        "id", "'EMAIL' AS channel", "0L AS contacts_last_30d", "CAST(id % 5 = 0 AS INT) AS conversion_flag", "CAST(id % 2 * 100 AS DOUBLE) AS revenue"
+    )
+    r = optimal_frequency_bootstrap(freq, replicates=400).first()
+    # Standard errors: 100 sqrt(0.2 x 0.8 / n) = 0.4 and 50 / sqrt(n) = 0.5; an interval spans 2 x 1.96 of them.
+    assert r.conversion_rate_high - r.conversion_rate_low == pytest.approx(2 * 1.96 * 0.4, rel=0.25)
+    assert r.avg_revenue_high - r.avg_revenue_low == pytest.approx(2 * 1.96 * 0.5, rel=0.25)
+
+
+def test_models_say_when_there_is_nothing_to_learn_from(spark, sf001):
+    with pytest.raises(ValueError, match="to learn from"):
+        jobs.response_propensity_model(spark, sf001, cutoff="1990-01-01")
+    with pytest.raises(ValueError, match="to learn from"):
+        jobs.client_conversion_propensity(spark, jobs.analysis_window(spark, sf001).limit(0))
