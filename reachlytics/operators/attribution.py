@@ -51,15 +51,15 @@ def last_touch_attribution(dep: DataFrame) -> DataFrame:
     """Credit each conversion to the client's touches on the latest touch day on or before it."""
     events = conversion_events(dep)
     touches = touch_days(dep)
-    days = touches.select("client_id", "_day").distinct().select("client_id", "_day", F.lit(0).alias("_kind"))
-    timeline = days.unionByName(events.select("client_id", "_day", F.lit(1).alias("_kind")))
-    w = Window.partitionBy("client_id").orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    carried = timeline.withColumn("_last", F.last(F.when(F.col("_kind") == 0, F.col("_day")), ignorenulls=True).over(w))
-    last_day = carried.where((F.col("_kind") == 1) & F.col("_last").isNotNull()).select(
-        "client_id", F.col("_day").alias("_event_day"), F.col("_last").alias("_day")
-    )
-    ev = events.withColumnRenamed("_day", "_event_day").join(last_day, ["client_id", "_event_day"], "inner")
-    return _credit(ev.select("client_id", "_day", "_events", "_value"), touches)
+    days = dep.where(F.col("client_id").isNotNull() & F.col("deployment_date").isNotNull()).select(
+        "client_id", F.col("deployment_date").alias("_day")
+    ).distinct()
+    timeline = days.withColumn("_touch", F.col("_day")).unionByName(events, allowMissingColumns=True)
+    # On one day the touch comes first, so a conversion on a touch day is credited to that day.
+    w = Window.partitionBy("client_id").orderBy("_day", F.col("_touch").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    carried = timeline.withColumn("_last", F.last("_touch", ignorenulls=True).over(w))
+    credited = carried.where(F.col("_events").isNotNull() & F.col("_last").isNotNull())
+    return _credit(credited.select("client_id", F.col("_last").alias("_day"), "_events", "_value"), touches)
 
 
 def linear_touch_attribution(dep: DataFrame, days: int = 30) -> DataFrame:

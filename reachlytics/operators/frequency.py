@@ -25,7 +25,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.metrics import money_avg, r2
+from ..functions.metrics import money_ratio, money_sum, r2
 
 DEFAULT_WINDOWS = (30, 60, 90)
 
@@ -143,6 +143,59 @@ def contact_frequency(
     return joined.select(*out)
 
 
+def _outcome_sums() -> dict[str, Column]:
+    """Sums over contacts that outcome rates, mean revenue and its deviation can be computed from after merging."""
+    revenue = F.col("revenue").cast("double")
+    return {
+        "responses": F.sum("response_flag"),
+        "response_flags": F.count("response_flag"),
+        "conversions": F.sum("conversion_flag"),
+        "conversion_flags": F.count("conversion_flag"),
+        "revenue_total": money_sum("revenue"),
+        "revenue_values": F.count("revenue"),
+        "revenue_squares": F.sum(revenue * revenue),
+    }
+
+
+def contact_outcomes(dep: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS, count: str = "rows") -> DataFrame:
+    """Outcome sums per client, contact day and channel, with the client's ``contacts_last_{N}d`` on that day.
+
+    ``frequency_impact`` and ``optimal_frequency`` take this table in place of
+    single contacts.  The log is summed before the first shuffle, and the
+    rolling counts are windows over at most one row per client, day and
+    channel, so no contact is joined back.
+    """
+    if count not in ("rows", "ids"):
+        raise ValueError("count must be 'rows' or 'ids'")
+    daily = dep.where(F.col("deployment_date").isNotNull()).groupBy("client_id", "deployment_date", "channel").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count("tactic_id").alias("contacts_with_id"),
+        *[total.alias(name) for name, total in _outcome_sums().items()],
+    )
+    timeline = Window.partitionBy("client_id").orderBy(F.unix_date("deployment_date"))
+    tally = F.sum("contacts" if count == "rows" else "contacts_with_id")
+    return daily.select("*", *[(tally.over(timeline.rangeBetween(-int(n), 0)) - 1).alias(f"contacts_last_{n}d") for n in windows])
+
+
+def _outcomes_by(freq: DataFrame, keys: Sequence[str], count: str, *more: Column) -> DataFrame:
+    """Outcome sums per ``keys``, from single contacts or from ``contact_outcomes``, with ``_n`` the contacts
+    counted, ``_avg`` the exact mean revenue and ``_sd`` its sample deviation (NULL under two values)."""
+    sums = _outcome_sums()
+    if "revenue_squares" in freq.columns:
+        n = F.sum("contacts" if count == "rows" else "contacts_with_id")
+        sums = {name: F.sum(name) for name in sums}
+    else:
+        n = F.count(F.lit(1)) if count == "rows" else F.count("tactic_id")
+    g = freq.groupBy(*keys).agg(n.alias("_n"), *[total.alias(name) for name, total in sums.items()], *more)
+    values, total = F.col("revenue_values"), F.col("revenue_total").cast("double")
+    squares = F.greatest(F.col("revenue_squares") - F.try_divide(total * total, values.cast("double")), F.lit(0.0))
+    return g.select(
+        "*",
+        money_ratio("revenue_total", values).alias("_avg"),
+        F.when(values > 1, F.sqrt(squares / (values - 1))).alias("_sd"),
+    )
+
+
 def frequency_impact(
     freq: DataFrame,
     window: int = 30,
@@ -155,22 +208,13 @@ def frequency_impact(
 
     Buckets with fewer than ``min_sample`` rows are left out; ``confidence_level``
     is a sample-size label only (High >= 1000, Medium >= 100, else Low).  Flags
-    and revenue are averaged over their non-NULL values.
+    and revenue are averaged over their non-NULL values.  ``freq`` holds single
+    contacts with their counts, or ``contact_outcomes``.
     """
     bucket = f"contacts_last_{window}d"
-    n = F.count(F.lit(1)) if count == "rows" else F.count(F.col("tactic_id"))
     scale = 100.0 if percent else 1.0
     rnd = r2 if rounded else (lambda c: c)
-    g = freq.groupBy(bucket).agg(
-        n.alias("deployment_count"),
-        F.count_distinct("client_id").alias("unique_clients"),
-        F.sum("response_flag").alias("_r"),
-        F.count("response_flag").alias("_rm"),
-        F.sum("conversion_flag").alias("_c"),
-        F.count("conversion_flag").alias("_cm"),
-        money_avg("revenue").alias("_avg"),
-        F.stddev_samp("revenue").alias("_sd"),
-    )
+    g = _outcomes_by(freq, [bucket], count, F.count_distinct("client_id").alias("unique_clients")).withColumnRenamed("_n", "deployment_count")
     if min_sample:
         g = g.where(F.col("deployment_count") >= int(min_sample))
     dc = F.col("deployment_count")
@@ -178,8 +222,8 @@ def frequency_impact(
         F.col(bucket).cast("bigint").alias(bucket),
         dc.cast("bigint").alias("deployment_count"),
         F.col("unique_clients").cast("bigint").alias("unique_clients"),
-        rnd(F.try_divide(F.lit(scale) * F.col("_r"), F.col("_rm").cast("double"))).alias("avg_response_rate"),
-        rnd(F.try_divide(F.lit(scale) * F.col("_c"), F.col("_cm").cast("double"))).alias("avg_conversion_rate"),
+        rnd(F.try_divide(F.lit(scale) * F.col("responses"), F.col("response_flags").cast("double"))).alias("avg_response_rate"),
+        rnd(F.try_divide(F.lit(scale) * F.col("conversions"), F.col("conversion_flags").cast("double"))).alias("avg_conversion_rate"),
         rnd(F.col("_avg")).cast("double").alias("avg_revenue"),
         rnd(F.col("_sd")).alias("revenue_stddev"),
         F.when(dc >= 1000, "High").when(dc >= 100, "Medium").otherwise("Low").alias("confidence_level"),
@@ -203,36 +247,27 @@ def optimal_frequency(
     NULL last, with gaps after ties.
     """
     bucket = f"contacts_last_{window}d"
-    n = F.count(F.lit(1)) if count == "rows" else F.count(F.col("tactic_id"))
     scale = 100.0 if percent else 1.0
     rnd = r2 if rounded else (lambda c: c)
-    g = freq.groupBy("channel", bucket).agg(
-        n.alias("sample_size"),
-        F.sum("response_flag").alias("_r"),
-        F.count("response_flag").alias("_rm"),
-        F.sum("conversion_flag").alias("_c"),
-        F.count("conversion_flag").alias("_cm"),
-        money_avg("revenue").alias("_avg"),
-        F.stddev_samp("revenue").alias("_sd"),
-    )
+    g = _outcomes_by(freq, ["channel", bucket], count).withColumnRenamed("_n", "sample_size")
     if min_sample:
         g = g.where(F.col("sample_size") >= int(min_sample))
     by_bucket = Window.partitionBy("channel").orderBy(F.col(bucket).asc())
     base = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     g = g.select(
         "*",
-        F.first("_c").over(base).alias("_c0"),
-        F.first("_cm").over(base).alias("_cm0"),
+        F.first("conversions").over(base).alias("_c0"),
+        F.first("conversion_flags").over(base).alias("_cm0"),
         F.rank().over(Window.partitionBy("channel").orderBy(F.col("_avg").desc_nulls_last())).alias("revenue_rank"),
     )
-    lift_num = F.col("_c").cast("double") * F.col("_cm0") - F.col("_c0").cast("double") * F.col("_cm")
-    lift_den = F.col("_cm").cast("double") * F.col("_c0")
+    lift_num = F.col("conversions").cast("double") * F.col("_cm0") - F.col("_c0").cast("double") * F.col("conversion_flags")
+    lift_den = F.col("conversion_flags").cast("double") * F.col("_c0")
     return g.select(
         "channel",
         F.col(bucket).cast("bigint").alias(bucket),
         F.col("sample_size").cast("bigint").alias("sample_size"),
-        rnd(F.try_divide(F.lit(scale) * F.col("_r"), F.col("_rm").cast("double"))).alias("response_rate"),
-        rnd(F.try_divide(F.lit(scale) * F.col("_c"), F.col("_cm").cast("double"))).alias("conversion_rate"),
+        rnd(F.try_divide(F.lit(scale) * F.col("responses"), F.col("response_flags").cast("double"))).alias("response_rate"),
+        rnd(F.try_divide(F.lit(scale) * F.col("conversions"), F.col("conversion_flags").cast("double"))).alias("conversion_rate"),
         rnd(F.col("_avg")).cast("double").alias("avg_revenue"),
         rnd(F.col("_sd")).alias("revenue_std"),
         rnd(F.try_divide(F.lit(100.0) * lift_num, lift_den)).alias("conversion_lift_pct"),

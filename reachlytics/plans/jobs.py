@@ -92,9 +92,13 @@ def _counts(spark, data_dir, as_of=DEFAULT_AS_OF):
     return fq.contact_counts(_period(spark, data_dir, as_of))
 
 
+def _outcomes(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return fq.contact_outcomes(_period(spark, data_dir, as_of), [30])
+
+
 def frequency_impact(spark, data_dir, as_of=DEFAULT_AS_OF, min_sample=30):
     """Outcomes per 30-day contact count, for buckets of at least ``min_sample`` contacts."""
-    return fq.frequency_impact(_counts(spark, data_dir, as_of), min_sample=min_sample)
+    return fq.frequency_impact(_outcomes(spark, data_dir, as_of), min_sample=min_sample)
 
 
 def frequency_impact_all_buckets(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -104,7 +108,7 @@ def frequency_impact_all_buckets(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 def optimal_frequency(spark, data_dir, as_of=DEFAULT_AS_OF, min_sample=100):
     """Outcomes, conversion lift and revenue rank per channel and 30-day contact count."""
-    return fq.optimal_frequency(_counts(spark, data_dir, as_of), min_sample=min_sample)
+    return fq.optimal_frequency(_outcomes(spark, data_dir, as_of), min_sample=min_sample)
 
 
 def attach_outcomes(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -236,7 +240,7 @@ def report_lines(spark, data_dir, as_of=DEFAULT_AS_OF, title=rep.DEFAULT_TITLE,
     ts = generated_at or rep.default_generated_at(as_of)
     summary = camp.executive_summary(dep, title, ts)
     top = camp.top_campaigns(camp.campaign_performance(dep), k=5, min_deployments=None)
-    freq = fq.top_frequencies(fq.optimal_frequency(fq.contact_counts(dep)), k=10)
+    freq = fq.top_frequencies(fq.optimal_frequency(fq.contact_outcomes(dep, [30])), k=10)
     return rep.report_lines(summary, top, freq)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import DEFAULT_AS_OF, to_date
 from ..operators.campaigns import campaign_performance, executive_summary, monthly_trends, top_campaigns
 from ..operators.clients import client_engagement, client_segments
-from ..operators.frequency import best_frequency, contact_counts, frequency_impact, optimal_frequency, top_frequencies
+from ..operators.frequency import best_frequency, contact_outcomes, frequency_impact, optimal_frequency, top_frequencies
 from ..operators.period import analysis_window
 from ..sources.sinks import write_concurrently, write_result, write_text
 
@@ -122,8 +122,8 @@ def campaign_report(
     """Run the whole report over a contact log and write it under ``out``; return the summary row.
 
     The period rows, cut to the twelve columns the analyses use (the long
-    creative ids and the load times are never kept), and the per-contact
-    frequency features are persisted while the outputs are written, so the log
+    creative ids and the load times are never kept), and the outcome sums with
+    their contact counts are persisted while the outputs are written, so the log
     is scanned once and the window work is done once; both are released at the
     end.  Every output is overwritten, so a rerun replaces the previous run.
     """
@@ -132,9 +132,7 @@ def campaign_report(
     dep = analysis_window(log, as_of).select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     freq = None
     try:
-        freq = contact_counts(dep).select(
-            "tactic_id", "client_id", "channel", "contacts_last_30d", "response_flag", "conversion_flag", "revenue"
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        freq = contact_outcomes(dep, [30]).persist(StorageLevel.MEMORY_AND_DISK)
         perf = campaign_performance(dep)
         optimal = optimal_frequency(freq)
         segments = client_segments(client_engagement(dep, as_of))

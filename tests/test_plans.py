@@ -89,3 +89,16 @@ def test_counts_only_plan_has_no_row_window(spark, sf001):
     text = plan_text(jobs.frequency_impact(spark, sf001))
     assert "row_number" not in text
     assert "GreaterThanOrEqual(deployment_date,2024-02-29)" in text and "PushedFilters" in text
+
+
+@pytest.mark.parametrize("name", ["frequency_impact", "optimal_frequency"])
+def test_outcomes_are_summed_before_any_join(spark, sf001, name):
+    assert "Join" not in plan_text(getattr(jobs, name)(spark, sf001))
+
+
+@pytest.mark.parametrize("analysis", [fq.frequency_impact, fq.optimal_frequency])
+@pytest.mark.parametrize("count", ["rows", "ids"])
+def test_summed_outcomes_equal_single_contacts(period, analysis, count):
+    summed = analysis(fq.contact_outcomes(period, [30]), min_sample=0, count=count)
+    single = analysis(fq.contact_counts(period), min_sample=0, count=count)
+    assert rows_of(summed) == rows_of(single)
