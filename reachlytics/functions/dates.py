@@ -44,10 +44,6 @@ def period_bounds(as_of=DEFAULT_AS_OF, months: int | None = DEFAULT_MONTHS, days
     return add_months(end, -int(months)), end
 
 
-def date_lit(day: dt.date) -> Column:
-    return F.lit(day)
-
-
 def year_month(c: str | Column) -> Column:
     """``yyyy-MM`` label of a date column."""
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM")

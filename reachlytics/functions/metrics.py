@@ -50,16 +50,6 @@ def days_between(end: str | Column, start: str | Column) -> Column:
     return F.datediff(col_(end), col_(start))
 
 
-def null_safe_key(c: str) -> list[Column]:
-    """Two columns that together identify a value with NULL as a value of its own.
-
-    Grouping and joining on ``(coalesce(c, ''), c IS NULL)`` lets a NULL id take
-    part in a hash join and keeps the same hash partitioning as a window or an
-    aggregate over the same expressions, so Spark can reuse the exchange.
-    """
-    return [F.coalesce(F.col(c), F.lit("")).alias(f"_{c}_k"), F.col(c).isNull().alias(f"_{c}_n")]
-
-
 # Money is summed and averaged as an exact decimal: a double sum of amounts
 # such as 765.15 can land just below a half cent, and half-up rounding of
 # revenue per contact would then go the wrong way.  Eight decimal places keep

@@ -317,3 +317,45 @@ def top_frequencies(optimal: DataFrame, k: int = 10, window: int = 30) -> DataFr
     return optimal.orderBy(
         F.col("avg_revenue").desc_nulls_last(), F.col("channel").asc_nulls_first(), F.col(bucket).asc()
     ).limit(int(k))
+
+
+def response_by_contact_number(freq: DataFrame) -> DataFrame:
+    """Outcomes by a contact's position in its client's timeline: do later contacts still pay off?"""
+    g = _outcomes_by(freq.where(F.col("client_id").isNotNull()), ["contact_number"], "rows")
+    return g.select(
+        "contact_number",
+        F.col("_n").cast("bigint").alias("contacts"),
+        r2(F.try_divide(F.lit(100.0) * F.col("responses"), F.col("response_flags").cast("double"))).alias("response_rate"),
+        r2(F.try_divide(F.lit(100.0) * F.col("conversions"), F.col("conversion_flags").cast("double"))).alias("conversion_rate"),
+        r2(F.col("_avg")).cast("double").alias("avg_revenue"),
+    )
+
+
+def frequency_effect_within_client(dep: DataFrame, window: int = 30) -> DataFrame:
+    """Responses per recent-contact count against what the same clients give on average.
+
+    Busy clients differ from quiet ones, so comparing counts across clients
+    mixes who is contacted with how often.  Here each contact is expected to
+    bring its client's own response rate; an index under 100 means that clients
+    answer less than they usually do.  Clients seen at only one count are left
+    out.  Contacts are summed per client and day before any window.
+    """
+    bucket = f"contacts_last_{window}d"
+    known = F.col("response_flag").isin(0, 1)
+    days = dep.where(F.col("client_id").isNotNull() & F.col("deployment_date").isNotNull()).groupBy("client_id", "deployment_date").agg(
+        F.count(F.lit(1)).alias("_all"), F.count_if(known).alias("_n"), F.count_if(F.col("response_flag") == 1).alias("_r")
+    )
+    recent = Window.partitionBy("client_id").orderBy(F.unix_date("deployment_date")).rangeBetween(-int(window), 0)
+    cells = days.withColumn(bucket, F.sum("_all").over(recent) - 1).where(F.col("_n") > 0).groupBy("client_id", bucket).agg(
+        F.sum("_n").alias("_n"), F.sum("_r").alias("_r")
+    )
+    client = Window.partitionBy("client_id")
+    compared = cells.select(
+        "*", F.count(F.lit(1)).over(client).alias("_counts"), (F.sum("_r").over(client) / F.sum("_n").over(client)).alias("_rate")
+    ).where(F.col("_counts") > 1)
+    return compared.groupBy(bucket).agg(
+        F.sum("_n").cast("bigint").alias("contacts"),
+        F.count(F.lit(1)).cast("bigint").alias("clients"),
+        F.sum("_r").cast("bigint").alias("responses"),
+        F.sum(F.col("_n") * F.col("_rate")).alias("expected_responses"),
+    ).withColumn("response_index", F.try_divide(F.lit(100.0) * F.col("responses"), F.col("expected_responses")))

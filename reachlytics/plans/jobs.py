@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -31,10 +32,11 @@ from ..operators import partitions as part
 from ..operators import pressure as pr
 from ..operators import quality as qual
 from ..operators import sketches as sk
-from ..operators.feed import feed_rejects
+from ..operators.feed import feed_rejects, parse_feed
+from ..operators import offers as off
 from ..operators.period import analysis_window as _window
 from ..sources.tables import conform_deployments, read_deployments_table, read_partition as _read_partition, read_table, table_path
-from ..sources.workspace import job_dir
+from ..sources.workspace import job_dir, run_dir
 from . import maintenance as mnt
 from . import report as rep
 from . import sql_reports as sqlrep
@@ -174,7 +176,7 @@ def top_campaigns(spark, data_dir, as_of=DEFAULT_AS_OF, k=10, min_deployments=10
 
 def top_campaigns_unfloored(spark, data_dir, as_of=DEFAULT_AS_OF, k=5):
     """The ``k`` best campaign rows by conversion rate, without a volume floor."""
-    return camp.top_campaigns(campaign_performance(spark, data_dir, as_of), k=k, min_deployments=None)
+    return camp.top_campaigns(campaign_performance(spark, data_dir, as_of), k=k, min_deployments=None, section="Top Performing Campaigns")
 
 
 def campaign_daily_volume(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -527,3 +529,50 @@ def revenue_by_segment_month(spark, data_dir, as_of=DEFAULT_AS_OF):
 def segment_response_by_channel(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Contacts, response and conversion rates per client segment and channel."""
     return cli.segment_response_by_channel(_period(spark, data_dir, as_of), client_segments(spark, data_dir, as_of))
+
+
+def response_by_contact_number(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Outcomes by a contact's position in its client's timeline."""
+    return fq.response_by_contact_number(contact_frequency(spark, data_dir, as_of))
+
+
+def frequency_effect_within_client(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Responses per 30-day contact count against the same clients' own average, over the cleaned log."""
+    return fq.frequency_effect_within_client(qual.clean_deployments(_period(spark, data_dir, as_of)))
+
+
+# --- whole jobs over several tables ---------------------------------------------------------------
+
+
+def offer_response_report(spark, data_dir):
+    """Per offer: treatments sent, delivered, answered and converted, and the revenue earned."""
+    return off.offer_response_report(
+        read_table(spark, data_dir, "offer_treatments"), read_table(spark, data_dir, "treatment_contacts"),
+        qual.clean_deployments(_log(spark, data_dir)),
+    )
+
+
+def client_profile(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
+    """Write one row per client for choosing whom to contact next, and return the table."""
+    out = out or job_dir(spark, "client_profile")
+    off.client_profile(
+        client_segments(spark, data_dir, as_of), _period(spark, data_dir, as_of), latest_snapshot(spark, data_dir, as_of),
+        read_table(spark, data_dir, "offer_treatments"), as_of,
+    ).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def report_from_exports(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
+    """Every analysis of the raw export lines, written as tables and text; returns the monthly trends."""
+    return rep.report_from_exports(parse_feed(read_table(spark, data_dir, "deployment_feed")), out or job_dir(spark, "report_from_exports"), as_of)
+
+
+def nightly_log_refresh(spark, data_dir, as_of=DEFAULT_AS_OF, table=None, out=None):
+    """Take export files and corrections into the log's catalog table and rebuild the report from it.
+
+    Name ``table`` and ``out`` to carry on from the previous night; without them a run starts afresh.
+    """
+    return mnt.nightly_log_refresh(
+        _log(spark, data_dir), read_table(spark, data_dir, "deployment_feed"), read_table(spark, data_dir, "outcome_updates"),
+        table or f"contact_log_{uuid.uuid4().hex}", out or run_dir(spark, "nightly_log_refresh"), as_of,
+    )

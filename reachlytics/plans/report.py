@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_AS_OF, to_date
@@ -110,6 +111,15 @@ def report_lines(summary: DataFrame, top: DataFrame, frequencies: DataFrame, top
     return header.unionByName(camp).unionByName(mid).unionByName(freq)
 
 
+def _write_report(spark: SparkSession, outputs: Mapping[str, tuple[DataFrame, bool]], out: str, top_k: int, freq_k: int) -> None:
+    """Write each output (with whether it is small enough for one file), then the text summary from what was written."""
+    write_concurrently([partial(write_result, df, f"{out}/{name}", single) for name, (df, single) in outputs.items()])
+    written = spark.read.parquet(f"{out}/executive_summary")
+    top = top_campaigns(spark.read.parquet(f"{out}/campaign_performance"), k=top_k, min_deployments=None)
+    top_freq = top_frequencies(spark.read.parquet(f"{out}/optimal_frequency"), k=freq_k)
+    write_text(report_lines(written, top, top_freq, top_k, freq_k), f"{out}/summary")
+
+
 def campaign_report(
     log: DataFrame,
     out: str,
@@ -149,16 +159,37 @@ def campaign_report(
         # jobs: each reads only the cached data, and the scheduler interleaves
         # their tasks on the executors.
         freq.count()
-        write_concurrently(
-            [partial(write_result, df, f"{out}/{name}", single) for name, (df, single) in outputs.items()]
-        )
-        spark = log.sparkSession
-        written = spark.read.parquet(f"{out}/executive_summary")
-        top = top_campaigns(spark.read.parquet(f"{out}/campaign_performance"), k=top_k, min_deployments=None)
-        top_freq = top_frequencies(spark.read.parquet(f"{out}/optimal_frequency"), k=freq_k)
-        write_text(report_lines(written, top, top_freq, top_k, freq_k), f"{out}/summary")
+        _write_report(log.sparkSession, outputs, out, top_k, freq_k)
     finally:
         if freq is not None:
             freq.unpersist()
         dep.unpersist()
     return log.sparkSession.read.parquet(f"{out}/executive_summary")
+
+
+def report_from_exports(contacts: DataFrame, out: str, as_of=DEFAULT_AS_OF, days: int = 548, title: str = DEFAULT_TITLE,
+                        top_k: int = 5, freq_k: int = 10) -> DataFrame:
+    """Write every analysis of the contacts typed from export files under ``out``; return the monthly trends.
+
+    Exports carry no load times, so volumes count the rows with a deployment id
+    and figures stay unrounded; the trends give rates as fractions.  A rerun
+    replaces every output.
+    """
+    dep = analysis_window(contacts, as_of, days=days).select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    freq = contact_outcomes(dep, [30], count="ids").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        freq.count()
+        trends = monthly_trends(dep, skip_null_flags=True, percent=False, rounded=False, count="ids")
+        outputs = {
+            "campaign_performance": (campaign_performance(dep, count="ids", rounded=False), True),
+            "frequency_impact": (frequency_impact(freq, count="ids", rounded=False), True),
+            "client_engagement": (client_engagement(dep, as_of, score="linear", count="ids", rounded=False), False),
+            "optimal_frequency": (optimal_frequency(freq, count="ids", rounded=False), True),
+            "monthly_trends": (trends.drop("prev_month_deployments", "deployment_growth_pct"), True),
+            "executive_summary": (executive_summary(dep, title, default_generated_at(as_of)), True),
+        }
+        _write_report(contacts.sparkSession, outputs, out, top_k, freq_k)
+    finally:
+        freq.unpersist()
+        dep.unpersist()
+    return contacts.sparkSession.read.parquet(f"{out}/monthly_trends")
