@@ -22,7 +22,10 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: "=" only as padding at the end, so that a name before "=" is context and no part of the value.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+#: Words with separators; before "=" and a value they name it.
+_NAME = re.compile(r"[A-Za-z]+[0-9]{0,2}(?:[_-]+[A-Za-z]+[0-9]{0,2})*[_-]*")
 _CONTEXT = re.compile(r"key|secret|token|passw|passphrase|credential|auth|bearer|private|signature", re.ASCII | re.IGNORECASE)
 
 #: Kinds of spans in the order in which they are listed.
@@ -69,6 +72,8 @@ def secret_spans(text: str | None) -> Iterator[tuple[int, str, int]]:
     yield from known
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
+        if text.startswith("=", end) and _NAME.fullmatch(text, start, end):
+            continue
         if _CONTEXT.search(text, max(0, start - REACH), start) and not any(a < end and start < b for a, _, b in known):
             if novelty(text, start, end) >= NOVELTY:
                 yield start, "novel", end

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reachlytics.llm import components, decontamination, exact_dedup, licenses, quality, sharding, simhash, url_filter, warc
+from reachlytics.llm import components, decontamination, exact_dedup, licenses, quality, secret_scan, sharding, simhash, url_filter, warc
 from reachlytics.llm.simhash import BKTree
 
 
@@ -77,6 +77,20 @@ def test_notices_with_a_changed_word_are_found(spark):
     assert labels[2] == labels[3] == set()
 
 
+#: Made up for the tests; opens nothing.
+MADE_UP_KEY = "wQ7rXkUtn2EMh/K7MvENG+bPxRfi3Yzq8KEYx3Lm"
+
+
+def novel_strings(text):
+    return [text[a:b] for a, kind, b in secret_scan.secret_spans(text) if kind == "novel"]
+
+
+@pytest.mark.parametrize("before", ["export AWS_SECRET_ACCESS_KEY=", "PRIVATE_KEY=", "GET /list?auth=", "the key: SERVICE_CREDENTIALS_FILE_CONTENT="])
+@pytest.mark.parametrize("padding", ["", "=", "=="])
+def test_secrets_after_a_name_and_an_equals_sign_are_found(before, padding):
+    assert novel_strings(f"{before}{MADE_UP_KEY}{padding}\nnext line") == [MADE_UP_KEY + padding]
+
+
 def test_shards_follow_their_weights(spark):
     rows = spark.range(40_000).select(sharding.shard_of(F.col("id"), [1, 3, 0]).alias("shard"))
     assert {r.shard: round(r["count"] / 10_000) for r in rows.groupBy("shard").count().collect()} == {0: 1, 1: 3}
