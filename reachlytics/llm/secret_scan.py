@@ -2,8 +2,8 @@
 
 A candidate is a long unbroken string near a word such as ``key`` or ``token``.  Its novelty is the
 number of bytes that it adds to the compressed text around it, with a dictionary of common
-identifiers loaded, per byte of its own.  Names, paths and repeated strings cost little; random keys
-cost nearly their full length and are reported.
+identifiers loaded, per byte of its own.  Names and paths cost little; random keys cost nearly their
+full length and are reported, each copy of them too.
 """
 
 from __future__ import annotations
@@ -57,9 +57,17 @@ def _compressor() -> zstandard.ZstdCompressor:
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that a span adds to the text around it, per byte of the span."""
+    """Compressed bytes that a span adds to the text around it, per byte of the span.
+
+    Copies of the span in that text are blanked, also those that reach beyond it: a secret that
+    stands there twice is no less a secret.
+    """
     size = _compressor().compress
-    before = text[max(0, start - SURROUNDING) : start].encode() + text[end : end + SURROUNDING].encode()
+    copy = text[start:end].strip("+/_=-") or text[start:end]
+    blank, reach = " " * len(copy), SURROUNDING + len(copy)
+    left = text[max(0, start - reach) : start].replace(copy, blank)[-SURROUNDING:]
+    right = text[end : end + reach].replace(copy, blank)[:SURROUNDING]
+    before = (left + right).encode()
     span = text[start:end].encode()
     return (len(size(before + span)) - len(size(before))) / len(span)
 

@@ -91,6 +91,12 @@ def test_secrets_after_a_name_and_an_equals_sign_are_found(before, padding):
     assert novel_strings(f"{before}{MADE_UP_KEY}{padding}\nnext line") == [MADE_UP_KEY + padding]
 
 
+@pytest.mark.parametrize("between", [0, 300, 340, 380, 500])
+def test_every_copy_of_a_secret_is_found(between):
+    call = f"curl -H 'Authorization: Bearer {MADE_UP_KEY}' http://a.com/"
+    assert novel_strings(f"{call}x\n{'and then ' * (between // 9)}\n{call}y") == [MADE_UP_KEY] * 2
+
+
 def test_shards_follow_their_weights(spark):
     rows = spark.range(40_000).select(sharding.shard_of(F.col("id"), [1, 3, 0]).alias("shard"))
     assert {r.shard: round(r["count"] / 10_000) for r in rows.groupBy("shard").count().collect()} == {0: 1, 1: 3}
