@@ -74,9 +74,26 @@ def test_notices_with_a_changed_word_are_found(spark):
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     labels = {r.doc_id: {(s.label, s.share == 1) for s in r.spans} for r in found}
     assert labels[0] == {("apache-2.0", True)}
+    assert labels[1] == {("apache-2.0", False)}
     assert labels[2] == labels[3] == set()
 
 
+def test_common_wordings_of_notices_are_found(spark):
+    wordings = [
+        ("Licensed under the MIT License", {"mit"}), ("Released under the terms of the MIT license.", {"mit"}),
+        ("Licensed under the Apache Licence, Version 2.0", {"apache-2.0"}), ("available under the Apache License 2.0", {"apache-2.0"}),
+        ("Licensed under the terms of the Apache License, Version 2.0", {"apache-2.0"}),
+        ("Licensed beneath the Apache Licence version 2.0", {"apache-2.0"}),
+        ("released under the BSD license", set()), ("Licensed under the Apache License, Version 1.1", set()),
+        ("the license of the house under the hill, released to the mit", set()),
+    ]
+    texts = [(i, f"{before}{text} {after}") for i, (text, _) in enumerate(wordings) for before, after in [("", ""), ("one two " * 40, "three " * 40)]]
+    found = licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [(r.doc_id, {s.label for s in r.spans}) for r in found if {s.label for s in r.spans} != wordings[r.doc_id][1]] == []
+    twice = spark.createDataFrame([(1, "Licensed under the MIT License. " * 3)], "doc_id long, text string")
+    assert [(s.first, s.end) for s in licenses.find_licenses(twice).first().spans] == [(1, 5), (6, 10), (11, 15)]
+
+
 #: Made up for the tests; opens nothing.
 MADE_UP_KEY = "wQ7rXkUtn2EMh/K7MvENG+bPxRfi3Yzq8KEYx3Lm"
 
