@@ -7,7 +7,8 @@ more than a chunk beyond the payload in its source row.
 
 Archives go through Spark's text writer and reader, which keep bytes as they are, and can lie in any
 store that Spark reaches.  The reader cuts a file at the version line that starts each record.  A
-payload that holds this line is cut inside it, so that no chunk contains it.
+payload that holds this line is cut inside it, so that no chunk contains it.  Nor does a chunk or a
+header value end in the line's text, as the line break written after it would complete it.
 """
 
 from __future__ import annotations
@@ -28,12 +29,16 @@ _CHUNKS = "chunk_no bigint, data binary, digest string, last boolean"
 
 
 def _cuts(payload: bytes, chunk: int) -> Iterator[tuple[int, int]]:
-    """Chunks of a payload that are short enough and don't hold the version line."""
+    """Chunks of a payload that are short enough and don't hold the version line, also with a line break after them."""
     start, mark = 0, VERSION.encode()
+    text = mark.rstrip()
     while True:
         end = min(start + chunk, len(payload))
         at = payload.find(mark, start, end)
-        end = end if at < 0 else at + len(mark) // 2
+        if at >= 0:
+            end = at + len(mark) // 2
+        elif payload.endswith(text, start, end):
+            end -= len(text) // 2
         yield start, end
         if end == len(payload):
             return
@@ -97,8 +102,12 @@ def assign_records(pages: DataFrame, page_id: str = "page_id", html: str = "html
 
 
 def _header(name: str, value: Column) -> Column:
-    """A header line, or nothing for a null value.  Line breaks would end the header."""
-    return F.coalesce(F.concat(F.lit(f"{name}: "), F.regexp_replace(value.cast("string"), r"[\r\n]", "%0A"), F.lit("\r\n")), F.lit(""))
+    """A header line, or nothing for a null value.  Line breaks would end the header.
+
+    A space follows a value that ends in the version; the reader takes it off again.
+    """
+    line = F.regexp_replace(F.regexp_replace(value.cast("string"), r"[\r\n]", "%0A"), r"(WARC/1\.1 *)\z", "$1 ")
+    return F.coalesce(F.concat(F.lit(f"{name}: "), line, F.lit("\r\n")), F.lit(""))
 
 
 def write_archives(pages: DataFrame, path: str, chunk: int = CHUNK, **columns: str) -> None:
@@ -142,7 +151,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 
     def header(name: str) -> Column:
         found = F.regexp_extract(F.concat(F.lit("\r\n"), "head", F.lit("\r\n")), rf"\r\n{name}: (.*?)\r\n", 1)
-        return F.when(found != "", found)
+        return F.when(found != "", F.regexp_replace(found, r"(WARC/1\.1 *) \z", "$1"))
 
     data = F.expr("substring(raw, octet_length(head) + 5, octet_length(raw) - octet_length(head) - 8)")
     whole = F.octet_length("data") == F.col("length").cast("bigint")

@@ -150,6 +150,18 @@ def test_archives_in_small_chunks(spark, tmp_path):
     assert Counter(parts.values()) == Counter((p or "").encode() for p in payloads)
 
 
+def test_archives_of_texts_that_end_in_the_version(spark, tmp_path):
+    version = warc.VERSION.strip()
+    payloads = [version, "text " + version, "x" * 42 + version + " and more", version * 20, "x" * 42 + warc.VERSION, "plain"]
+    ends = ["", " ", "  ", "/"]
+    pages = [(f"{i} {version}{end}", f"http://a.com/{version}{end}", p) for i, p in enumerate(payloads) for end in ends]
+    warc.write_archives(spark.createDataFrame(pages, "page_id string, url string, html string"), f"{tmp_path}/a", chunk=50)
+    got = warc.read_records(spark, f"{tmp_path}/a").collect()
+    assert all(r.intact for r in got)
+    size = {page: len(p) for page, _, p in pages}
+    assert Counter((r.page_id, r.url, r.payload_bytes) for r in got) == Counter((page, url, size[page]) for page, url, _ in pages)
+
+
 def test_quality_without_both_labels_keeps_everything(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
