@@ -71,6 +71,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str = "steps") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return a DataFrame reading it.
+
+    For steps that several later ones read: columns they don't need are not
+    read back, and a lost executor costs only its own tasks.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextlib.contextmanager
 def staged_copy(df: DataFrame, name: str = "staging"):
     """Write ``df`` once to a fresh folder in the shared folder and yield a DataFrame reading it.
