@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlytics.llm import bpe, decontamination, exact_dedup, licenses, quality, secret_scan, sharding, simhash, url_filter, warc
+from reachlytics.llm import bpe, decontamination, exact_dedup, licenses, quality, secret_scan, sharding, simhash, url_filter, warc, whitening
 from reachlytics.sources.workspace import run_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -156,3 +156,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, by its URL and by the decisions for its other addresses."""
     return url_filter.judge_pages(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every complete embedding on the four strongest components, whitened."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", whitening.quantised(F.col("embedding")).alias("x")).where("x is not null")
+    model = whitening.fit(vectors)
+    explained = F.array(*[F.lit(float(v / model.total_variance) if model.total_variance else None) for v in model.variances])
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").cast("bigint").alias("deviation"), "whitened",
+        F.get(explained.cast("array<double>"), F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
