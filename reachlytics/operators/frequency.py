@@ -10,10 +10,9 @@ single task, where a sliding frame costs rows x frame size.  Instead:
 2. the rolling counts, the count of earlier contacts and the previous contact
    day are window functions over that day table, whose partitions are bounded
    by the number of calendar days a client can have, not by its volume;
-3. a day's rows are cut into pieces by the first characters of their id, which
-   keep the order of ids; a row's position is its ``row_number`` in its piece
-   plus the rows of the day's earlier pieces, so a very busy day is ranked by
-   many tasks;
+3. a row's position in its day is its ``row_number``; a very busy day is first
+   cut into pieces along the timeline order (``functions/ordered.py``), and each
+   piece adds the rows of the pieces before it, so many tasks rank the day;
 4. the rows meet these features in one equi-join that reuses the partitioning
    of step 3.
 """
@@ -26,18 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.metrics import money_ratio, money_sum, r2
+from ..functions.ordered import PIECE_ROWS, carried, split_groups
 
 DEFAULT_WINDOWS = (30, 60, 90)
 
-# Ids that share this many first characters are ranked together.
-PIECE_CHARS = 12
-
-
-def _timeline_order(df: DataFrame, date_col: str, id_col: str) -> list[Column]:
-    """Total order of a client's rows on one day: id ascending with NULL last, then every other column."""
-    rest = [c for c in df.columns if c not in (date_col, id_col) and not c.startswith("_")]
-    return [F.col(id_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
-
 
 def _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col):
     """Dated rows keyed by client (NULL a client of its own) and the per-(client, day) features.
@@ -61,7 +52,7 @@ def _timelines(dep, windows, count, report_from, report_to, client_col, date_col
         F.coalesce(F.sum("_n").over(timeline.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.lag(F.col(date_col)).over(timeline).alias("_prev_day"),
     ] + [F.sum("_t").over(timeline.rangeBetween(-int(n), 0)).alias(f"_w{n}") for n in windows]
-    daily = daily.select("_ck", "_cn", date_col, *day_feats)
+    daily = daily.select("_ck", "_cn", date_col, F.col("_n").alias("_size"), *day_feats)
     if report_from is not None:
         keyed = keyed.where(F.col(date_col) >= F.lit(report_from))
     if report_to is not None:
@@ -101,7 +92,7 @@ def contact_frequency(
     client_col: str = "client_id",
     date_col: str = "deployment_date",
     id_col: str = "tactic_id",
-    piece_chars: int = PIECE_CHARS,
+    piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
     """Add to each contact the gap since the client's previous contact, its sequence number
     and rolling contact counts.
@@ -119,20 +110,18 @@ def contact_frequency(
     given the features are computed over every input row but only rows dated
     in that range are returned (full-history features for a period).
 
-    ``piece_chars`` sets how finely a client's day is divided for ranking; it
-    does not change the result.  Ids are text.
+    A client's day with more than ``piece_rows`` rows is ranked in pieces; this
+    does not change the result.
     """
     base, keyed, daily = _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col)
     day = ["_ck", "_cn", date_col]
-    piece = [*day, "_no_id", "_prefix"]
-    rows = keyed.select(
-        "*", F.col(id_col).isNull().alias("_no_id"), F.coalesce(F.substring(id_col, 1, piece_chars), F.lit("")).alias("_prefix")
-    )
-    earlier = Window.partitionBy(*day).orderBy("_no_id", "_prefix").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy(*piece).agg(F.count(F.lit(1)).alias("_size"))
-    pieces = sizes.select(*piece, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")).join(daily, day)
-    inside = F.row_number().over(Window.partitionBy(*piece).orderBy(*_timeline_order(base, date_col, id_col)))
-    joined = rows.withColumn("_inside", inside).join(pieces, piece).withColumn("_pos", F.col("_offset") + F.col("_inside"))
+    order = ["_no_id", id_col, *(c for c in base.columns if c not in (date_col, id_col))]
+    rows = split_groups(keyed.withColumn("_no_id", F.col(id_col).isNull()), day, order, daily.select(*day, "_size"), piece_rows)
+    offsets = carried(rows, day, {"_offset": (F.sum, F.lit(1))})
+    # A day has one row here, or one per piece if it was cut.
+    pieces = daily.join(F.broadcast(offsets), day, "left").fillna(0, ["_piece", "_offset"])
+    inside = F.row_number().over(Window.partitionBy(*day, "_piece").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+    joined = rows.withColumn("_inside", inside).join(pieces, [*day, "_piece"]).withColumn("_pos", F.col("_offset") + F.col("_inside"))
     out = [F.col(c) for c in base.columns] + [
         F.when(F.col("_pos") > 1, F.lit(0))
         .otherwise(F.datediff(F.col(date_col), F.col("_prev_day")))

@@ -71,11 +71,11 @@ def _brute_frequency(rows):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("chars", [0, 2, 12])
-def test_contact_frequency_matches_brute_force(spark, seed, chars):
+@pytest.mark.parametrize("piece_rows", [2, 8, 1000])
+def test_contact_frequency_matches_brute_force(spark, seed, piece_rows):
     rows = _random_log(seed)
     df = spark.createDataFrame(rows, deployment_schema())
-    got = Counter(tuple(r) for r in fq.contact_frequency(df, piece_chars=chars).collect())
+    got = Counter(tuple(r) for r in fq.contact_frequency(df, piece_rows=piece_rows).collect())
     assert got == Counter(_brute_frequency(rows))
 
 

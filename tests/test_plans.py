@@ -81,7 +81,7 @@ def test_results_do_not_depend_on_partitioning(period):
 
 def test_pieces_of_a_day_do_not_change_positions(period):
     plain = rows_of(fq.contact_frequency(period))
-    split = rows_of(fq.contact_frequency(period, piece_chars=16))
+    split = rows_of(fq.contact_frequency(period, piece_rows=3))
     assert Counter(plain) == Counter(split)
 
 
