@@ -37,8 +37,10 @@ def split_groups(
     place = F.struct(*order)
     sampled = rows.join(F.broadcast(busy), list(keys)).where(F.pmod(F.xxhash64(*order), F.col("_step")) == 0)
     cuts = sampled.groupBy(*keys).agg(F.collect_set(place).alias("_cuts"))
-    piece = F.when(F.col("_cuts").isNull(), 0).otherwise(F.size(F.filter("_cuts", lambda cut: cut <= place)) + 1)
-    return rows.join(F.broadcast(cuts), list(keys), "left").select(*rows.columns, piece.alias("_piece"))
+    piece = F.size(F.filter("_cuts", lambda cut: cut <= place)) + 1
+    whole = rows.join(F.broadcast(cuts.select(*keys)), list(keys), "left_anti").withColumn("_piece", F.lit(0))
+    cut = rows.join(F.broadcast(cuts), list(keys)).select(*rows.columns, piece.alias("_piece"))
+    return whole.unionByName(cut)
 
 
 def carried(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, tuple[Callable[[Column], Column], Column]]) -> DataFrame:

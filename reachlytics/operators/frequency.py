@@ -31,7 +31,7 @@ DEFAULT_WINDOWS = (30, 60, 90)
 
 
 def _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col):
-    """Dated rows keyed by client (NULL a client of its own) and the per-(client, day) features.
+    """Dated rows keyed by client (NULL a client of its own), the per-(client, day) features and row counts.
 
     The day table holds, per client and day, the rows before that day, the
     previous contact day and the rolling counts; its windows run over one row
@@ -52,12 +52,13 @@ def _timelines(dep, windows, count, report_from, report_to, client_col, date_col
         F.coalesce(F.sum("_n").over(timeline.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.lag(F.col(date_col)).over(timeline).alias("_prev_day"),
     ] + [F.sum("_t").over(timeline.rangeBetween(-int(n), 0)).alias(f"_w{n}") for n in windows]
-    daily = daily.select("_ck", "_cn", date_col, F.col("_n").alias("_size"), *day_feats)
+    sizes = daily.select("_ck", "_cn", date_col, F.col("_n").alias("_size"))
+    daily = daily.select("_ck", "_cn", date_col, *day_feats)
     if report_from is not None:
         keyed = keyed.where(F.col(date_col) >= F.lit(report_from))
     if report_to is not None:
         keyed = keyed.where(F.col(date_col) <= F.lit(report_to))
-    return base, keyed, daily
+    return base, keyed, daily, sizes
 
 
 def contact_counts(
@@ -76,7 +77,7 @@ def contact_counts(
     position inside a day is computed, so the rows meet the day table in one
     equi-join on (client, day), where AQE can split a skewed key.
     """
-    base, keyed, daily = _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col)
+    base, keyed, daily, _ = _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col)
     joined = keyed.join(daily.select("_ck", "_cn", date_col, *[f"_w{n}" for n in windows]), ["_ck", "_cn", date_col], "inner")
     return joined.select(
         *[F.col(c) for c in base.columns], *[(F.col(f"_w{n}") - 1).cast("bigint").alias(f"contacts_last_{n}d") for n in windows]
@@ -113,10 +114,10 @@ def contact_frequency(
     A client's day with more than ``piece_rows`` rows is ranked in pieces; this
     does not change the result.
     """
-    base, keyed, daily = _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col)
+    base, keyed, daily, sizes = _timelines(dep, windows, count, report_from, report_to, client_col, date_col, id_col)
     day = ["_ck", "_cn", date_col]
     order = ["_no_id", id_col, *(c for c in base.columns if c not in (date_col, id_col))]
-    rows = split_groups(keyed.withColumn("_no_id", F.col(id_col).isNull()), day, order, daily.select(*day, "_size"), piece_rows)
+    rows = split_groups(keyed.withColumn("_no_id", F.col(id_col).isNull()), day, order, sizes, piece_rows)
     offsets = carried(rows, day, {"_offset": (F.sum, F.lit(1))})
     # A day has one row here, or one per piece if it was cut.
     pieces = daily.join(F.broadcast(offsets), day, "left").fillna(0, ["_piece", "_offset"])
