@@ -26,17 +26,19 @@ from ..operators import attribution as attr
 from ..operators import audience as aud
 from ..operators import campaigns as camp
 from ..operators import clients as cli
+from ..operators import effects as eff
 from ..operators import frequency as fq
 from ..operators import models as mdl
 from ..operators import partitions as part
 from ..operators import pressure as pr
 from ..operators import quality as qual
+from ..operators import reach as rch
 from ..operators import sketches as sk
 from ..operators.feed import feed_rejects, parse_feed
 from ..operators import offers as off
 from ..operators.period import analysis_window as _window
 from ..sources.tables import conform_deployments, read_deployments_table, read_partition as _read_partition, read_table, table_path
-from ..sources.workspace import job_dir, run_dir
+from ..sources.workspace import cut_lineage, job_dir, run_dir
 from . import maintenance as mnt
 from . import report as rep
 from . import sql_reports as sqlrep
@@ -541,6 +543,29 @@ def frequency_effect_within_client(spark, data_dir, as_of=DEFAULT_AS_OF):
     return fq.frequency_effect_within_client(qual.clean_deployments(_period(spark, data_dir, as_of)))
 
 
+def response_delay_curve(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Share of each campaign's contacts answered within each number of days, over the cleaned log."""
+    return eff.response_delay_curve(qual.clean_deployments(_period(spark, data_dir, as_of)), as_of)
+
+
+def frequency_lift_test(spark, data_dir, as_of=DEFAULT_AS_OF, min_sample=100):
+    """Which contact frequencies convert better or worse than their channel's lowest one, chance finds controlled."""
+    outcomes = cut_lineage(_outcomes(spark, data_dir, as_of))
+    return eff.frequency_lift_test(outcomes, fq.optimal_frequency(outcomes, min_sample=min_sample))
+
+
+def creative_comparison(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Responses of each creative against what its campaign usually gets on the same channels, over the cleaned log."""
+    return eff.creative_comparison(qual.clean_deployments(_period(spark, data_dir, as_of)))
+
+
+def campaign_reach_by_period(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
+    """Exact clients reached by each campaign in any run of months, from its stored clients per month."""
+    out = out or job_dir(spark, "campaign_reach_by_period")
+    rch.monthly_clients(_period(spark, data_dir, as_of)).write.mode("overwrite").parquet(out)
+    return rch.reach_by_period(spark.read.parquet(out))
+
+
 # --- whole jobs over several tables ---------------------------------------------------------------
 
 
@@ -562,6 +587,28 @@ def client_profile(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
     return spark.read.parquet(out)
 
 
+def offer_change_feed(spark, data_dir, day=None, out=None):
+    """Write the changes between loaded snapshot days as a table by day; ``day`` replaces only that day's changes."""
+    out = out or job_dir(spark, "offer_change_feed")
+    return mnt.write_change_feed(read_table(spark, data_dir, "offer_snapshots"), out, day)
+
+
+def offer_acceptance_after_treatment(spark, data_dir):
+    """Daily acceptance rate of active offers by days since the client was last shown the offer."""
+    return off.offer_acceptance_after_treatment(read_table(spark, data_dir, "offer_snapshots"), read_table(spark, data_dir, "offer_treatments"))
+
+
+def next_contact_plan(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
+    """Write the clients to contact next with channel, offer and contacts left, and return the table."""
+    out = out or job_dir(spark, "next_contact_plan")
+    snapshot = latest_snapshot(spark, data_dir, as_of)
+    profile = off.client_profile(
+        client_segments(spark, data_dir, as_of), _period(spark, data_dir, as_of), snapshot, read_table(spark, data_dir, "offer_treatments"), as_of
+    )
+    off.next_contact_plan(profile, snapshot, best_frequency(spark, data_dir, as_of)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def report_from_exports(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
     """Every analysis of the raw export lines, written as tables and text; returns the monthly trends."""
     return rep.report_from_exports(parse_feed(read_table(spark, data_dir, "deployment_feed")), out or job_dir(spark, "report_from_exports"), as_of)
