@@ -33,12 +33,15 @@ from ..operators import partitions as part
 from ..operators import pressure as pr
 from ..operators import quality as qual
 from ..operators import reach as rch
+from ..operators import restatement as rst
 from ..operators import sketches as sk
 from ..operators.feed import feed_rejects, parse_feed
 from ..operators import offers as off
 from ..operators.period import analysis_window as _window
 from ..sources.tables import conform_deployments, read_deployments_table, read_partition as _read_partition, read_table, table_path
 from ..sources.workspace import cut_lineage, job_dir, run_dir
+from . import contact_counts as cnt
+from . import erasure as era
 from . import maintenance as mnt
 from . import report as rep
 from . import sql_reports as sqlrep
@@ -55,6 +58,13 @@ def _period(spark: SparkSession, data_dir: str | DataFrame, as_of=DEFAULT_AS_OF,
     return _window(_log(spark, data_dir), as_of, months, days)
 
 
+def _state_dir(spark: SparkSession, data_dir: str | DataFrame, job: str) -> str:
+    """One stored state per data folder, so runs over different data never mix."""
+    if isinstance(data_dir, DataFrame):
+        raise ValueError("name the folder that keeps the state of this log")
+    return job_dir(spark, job, hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16])
+
+
 # --- the trailing period and the stored log -------------------------------------------------
 
 
@@ -409,11 +419,10 @@ def clean_deployments(spark, data_dir, out=None):
     return mnt.clean(_log(spark, data_dir), out or job_dir(spark, "clean_deployments"))
 
 
-def apply_outcome_updates(spark, data_dir, table=None):
-    """The log with the latest outcome correction of each deployment applied, stored at ``table``."""
-    table = table or job_dir(spark, "apply_outcome_updates", "deployments")
-    report = job_dir(spark, "apply_outcome_updates", "unmatched")
-    return mnt.merge_outcome_updates(_log(spark, data_dir), read_table(spark, data_dir, "outcome_updates"), table, report)
+def apply_outcome_updates(spark, data_dir, table="corrected_contact_log", out=None):
+    """The log with the latest outcome correction of each deployment applied, stored as the catalog table ``table``."""
+    out = out or job_dir(spark, "apply_outcome_updates")
+    return mnt.merge_outcome_updates(_log(spark, data_dir), read_table(spark, data_dir, "outcome_updates"), table, out)
 
 
 def ingest_deployment_feed(spark, data_dir, out=None):
@@ -428,6 +437,24 @@ def deployment_feed_rejects(spark, data_dir, out=None):
     return spark.read.parquet(out)
 
 
+def month_end_restatement(spark, data_dir, last_month="2025-08", out=None):
+    """Write the figures of each contact month as known at every month end, and return the table."""
+    out = out or job_dir(spark, "month_end_restatement")
+    month_ends = rst.month_end_restatement(_log(spark, data_dir), read_table(spark, data_dir, "outcome_updates"), last_month)
+    month_ends.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def erase_clients(spark, data_dir, client_ids=("C000000000042",), as_of=DEFAULT_AS_OF, out=None):
+    """Write all tables and the report without the given clients; returns the rows removed per table."""
+    return era.erase_clients(spark, data_dir, client_ids, out or job_dir(spark, "erase_clients"), as_of)
+
+
+def refresh_contact_frequency(spark, data_dir, state=None):
+    """Contact counts per client and day, kept up to date from the rows loaded since the last run."""
+    return cnt.refresh_contact_counts(_log(spark, data_dir), state or _state_dir(spark, data_dir, "refresh_contact_frequency"))
+
+
 def write_monthly_deployments(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
     """Write the period rows partitioned by month and report rows per month."""
     return mnt.write_monthly(_log(spark, data_dir), out or job_dir(spark, "write_monthly_deployments"), as_of)
@@ -435,12 +462,7 @@ def write_monthly_deployments(spark, data_dir, as_of=DEFAULT_AS_OF, out=None):
 
 def refresh_monthly_trends(spark, data_dir, as_of=DEFAULT_AS_OF, state=None):
     """Monthly trends kept up to date incrementally from the rows loaded since the last run."""
-    if state is None:
-        if isinstance(data_dir, DataFrame):
-            raise ValueError("name the folder that keeps the state of this log")
-        # One stored state per data folder, so runs over different data never mix.
-        state = job_dir(spark, "refresh_monthly_trends", hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16])
-    return mnt.refresh_monthly_trends(_log(spark, data_dir), state, as_of)
+    return mnt.refresh_monthly_trends(_log(spark, data_dir), state or _state_dir(spark, data_dir, "refresh_monthly_trends"), as_of)
 
 
 # --- approximate answers for very large logs ----------------------------------------------------

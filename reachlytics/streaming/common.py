@@ -105,6 +105,10 @@ class _CommittedTable:
         write_text_file(self.spark, f"{self.path}/_commits/{int(batch_id) + 1:020d}.json",
                         json.dumps({"batch": int(batch_id), **version}))
 
+    def note(self, name: str) -> str | None:
+        """A value that the newest version was written with."""
+        return (self._commit() or {}).get(name)
+
     def last_batch(self) -> int:
         c = self._commit()
         return -1 if c is None else int(c["batch"])
@@ -166,14 +170,14 @@ class BucketTable(_CommittedTable):
         rows = self.spark.read.parquet(self.path).where(F.col("slot") == self._slot_in(slots)).drop("slot")
         return rows if only is None else rows.where(F.col("bucket").isin(only))
 
-    def write(self, df: DataFrame, batch_id: int, touched: list[int]) -> None:
+    def write(self, df: DataFrame, batch_id: int, touched: list[int], **notes: str) -> None:
         """Replace the ``touched`` buckets by the rows of ``df``, which must hold at least one row of each
-        bucket that is not empty already; other buckets stay."""
+        bucket that is not empty already; other buckets stay.  ``notes`` are kept with the new version."""
         slots = self._slots() or "0" * self.buckets
         flip = set(touched)
         new = "".join(str(1 - int(s)) if i in flip else s for i, s in enumerate(slots))
         write_partitioned(df.withColumn("slot", self._slot_in(new)), self.path, ["slot", "bucket"])
-        self._add_commit(batch_id, slots=new)
+        self._add_commit(batch_id, slots=new, **notes)
 
 
 def touched_buckets(df: DataFrame) -> list[int]:

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reachlytics.operators.campaigns import monthly_trends
@@ -85,13 +86,21 @@ def test_outcome_merge_in_place_is_idempotent(spark, sf001, tmp_path):
     from reachlytics.plans.maintenance import merge_outcome_updates
     from reachlytics.sources.tables import read_table
 
-    table = str(tmp_path / "log")
-    read_deployments_table(spark, sf001).write.parquet(table)
     updates = read_table(spark, sf001, "outcome_updates")
-    once = rows_of(merge_outcome_updates(spark.read.parquet(table), updates, table))
-    twice = rows_of(merge_outcome_updates(spark.read.parquet(table), updates, table))
-    assert Counter(once) == Counter(twice)
-    assert len(once) == read_deployments_table(spark, sf001).distinct().count()
+    log = read_deployments_table(spark, sf001)
+    once = rows_of(merge_outcome_updates(log, updates, "merged_log", str(tmp_path)))
+    twice = rows_of(merge_outcome_updates(spark.table("merged_log"), updates, "merged_log", str(tmp_path)))
+    assert Counter(once) == Counter(twice) == Counter(rows_of(spark.table("merged_log")))
+    assert len(once) == log.distinct().count()
+
+
+def test_a_stopped_write_leaves_the_old_table(spark, tmp_path):
+    first = sinks.publish_table(spark.range(10), "numbers", str(tmp_path / "it's"))
+    assert sinks.publish_table(first.where("id < 5"), "numbers", str(tmp_path / "it's")).count() == 5
+    broken = spark.range(100).repartition(4).select(F.when(F.col("id") == 77, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.publish_table(broken, "numbers", str(tmp_path / "it's"))
+    assert spark.table("numbers").count() == 5
 
 
 def test_jobs_run_on_a_csv_export_and_a_catalog_table(spark, sf001, tmp_path):
