@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = "2025-08-31"
@@ -12,9 +12,10 @@ DEFAULT_MONTHS = 18
 
 
 def to_date(value: str | dt.date | None) -> dt.date:
-    """Parse an ``as_of`` argument; ``None`` means today."""
+    """Parse an ``as_of`` argument; ``None`` means today in the session's time zone."""
     if value is None:
-        return dt.date.today()
+        session = SparkSession.getActiveSession()
+        return session.sql("SELECT current_date()").first()[0] if session else dt.date.today()
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

@@ -16,16 +16,6 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ratio(num: str | Column, den: str | Column) -> Column:
-    """``num / den`` as a double; NULL when the divisor is 0 or NULL."""
-    return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))
-
-
-def pct(num: str | Column, den: str | Column) -> Column:
-    """``100 * num / den`` as a double; NULL when the divisor is 0 or NULL."""
-    return F.try_divide(F.lit(100.0) * col_(num).cast("double"), col_(den).cast("double"))
-
-
 def r2(c: Column) -> Column:
     """Round half up to two places."""
     return F.round(c, 2)
@@ -36,20 +26,6 @@ def r1(c: Column) -> Column:
     return F.round(c, 1)
 
 
-def flag_sum(c: str) -> Column:
-    """Sum of the non-NULL values of a flag column, as stored (NULL if all are NULL)."""
-    return F.sum(F.col(c)).cast("bigint")
-
-
-def rows() -> Column:
-    return F.count(F.lit(1))
-
-
-def days_between(end: str | Column, start: str | Column) -> Column:
-    """Whole days from ``start`` to ``end``."""
-    return F.datediff(col_(end), col_(start))
-
-
 # Money is summed and averaged as an exact decimal: a double sum of amounts
 # such as 765.15 can land just below a half cent, and half-up rounding of
 # revenue per contact would then go the wrong way.  Eight decimal places keep
@@ -67,11 +43,6 @@ def money_sum(c: str | Column) -> Column:
     return F.sum(money(c))
 
 
-def money_avg(c: str | Column) -> Column:
-    """Exact mean of the non-NULL amounts, as a decimal."""
-    return F.avg(money(c))
-
-
 def money_ratio(total: str | Column, n: str | Column) -> Column:
     """``total / n`` in decimal arithmetic; NULL when ``n`` is 0 or NULL."""
     return F.try_divide(col_(total).cast("decimal(38,12)"), col_(n).cast("decimal(20,0)"))

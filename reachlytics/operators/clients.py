@@ -226,25 +226,24 @@ def rfm_scores(dep: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return scored.withColumn("rfm_code", F.concat("r_score", "f_score", "m_score"))
 
 
+def _with_segment(sums: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per-client sums with their client's segment; NULL clients are one client."""
+    seg = segments.select(F.col("client_id").alias("_client"), "client_segment")
+    return sums.join(seg, F.col("client_id").eqNullSafe(F.col("_client")))
+
+
 def revenue_by_segment_month(dep: DataFrame, segments: DataFrame) -> DataFrame:
     """Per client segment (as of the end of the period) and contact month: contacts, revenue and
     revenue per contact, to follow how the segments' value moves month by month.
 
-    Rows meet their client's segment in an equi-join on the client id (NULL
-    clients as one client); the segment side has one row per client, and AQE
-    splits the partition of a very active client.
+    Contacts are summed per client and month before they meet the segments, so
+    a very active client joins with one row per month.
     """
-    seg = segments.select(
-        F.coalesce(F.col("client_id"), F.lit("")).alias("_ck"), F.col("client_id").isNull().alias("_cn"), "client_segment"
-    )
-    rows = dep.select(
-        F.coalesce(F.col("client_id"), F.lit("")).alias("_ck"), F.col("client_id").isNull().alias("_cn"),
-        F.date_format("deployment_date", "yyyy-MM").alias("year_month"), "revenue",
+    months = dep.groupBy("client_id", F.date_format("deployment_date", "yyyy-MM").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("_n"), money_sum("revenue").alias("_v")
     )
-    j = rows.join(seg, ["_ck", "_cn"], "inner")
-    g = j.groupBy("client_segment", "year_month").agg(
-        F.count(F.lit(1)).cast("bigint").alias("contacts"),
-        money_sum("revenue").alias("_v"),
+    g = _with_segment(months, segments).groupBy("client_segment", "year_month").agg(
+        F.sum("_n").cast("bigint").alias("contacts"), F.sum("_v").alias("_v")
     )
     return g.select(
         "client_segment", "year_month", "contacts", F.col("_v").cast("double").alias("total_revenue"),
@@ -254,17 +253,15 @@ def revenue_by_segment_month(dep: DataFrame, segments: DataFrame) -> DataFrame:
 
 def segment_response_by_channel(dep: DataFrame, segments: DataFrame) -> DataFrame:
     """Per client segment and channel: contacts and response and conversion rates (non-NULL flags),
-    to pick the channel that works for each segment.  Same join as ``revenue_by_segment_month``."""
-    seg = segments.select(
-        F.coalesce(F.col("client_id"), F.lit("")).alias("_ck"), F.col("client_id").isNull().alias("_cn"), "client_segment"
+    to pick the channel that works for each segment.  Summed per client first, as in ``revenue_by_segment_month``."""
+    flags = ("response_flag", "conversion_flag")
+    channels = dep.groupBy("client_id", "channel").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in flags], *[F.count(c).alias(f"_{c}s") for c in flags]
     )
-    rows = dep.select(
-        F.coalesce(F.col("client_id"), F.lit("")).alias("_ck"), F.col("client_id").isNull().alias("_cn"),
-        "channel", "response_flag", "conversion_flag",
-    )
-    g = rows.join(seg, ["_ck", "_cn"], "inner").groupBy("client_segment", "channel").agg(
-        F.count(F.lit(1)).cast("bigint").alias("contacts"),
-        r2(F.try_divide(F.lit(100.0) * F.sum("response_flag"), F.count("response_flag").cast("double"))).alias("response_rate"),
-        r2(F.try_divide(F.lit(100.0) * F.sum("conversion_flag"), F.count("conversion_flag").cast("double"))).alias("conversion_rate"),
+
+    def rate(flag: str):
+        return r2(F.try_divide(F.lit(100.0) * F.sum(flag), F.sum(f"_{flag}s").cast("double")))
+
+    return _with_segment(channels, segments).groupBy("client_segment", "channel").agg(
+        F.sum("_n").cast("bigint").alias("contacts"), rate("response_flag").alias("response_rate"), rate("conversion_flag").alias("conversion_rate")
     )
-    return g

@@ -161,6 +161,8 @@ def contact_outcomes(dep: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS, c
         F.count(F.lit(1)).alias("contacts"),
         F.count("tactic_id").alias("contacts_with_id"),
         *[total.alias(name) for name, total in _outcome_sums().items()],
+        F.count_if(F.col("response_flag") == 1).alias("responded"),
+        F.count_if(F.col("response_flag").isin(0, 1)).alias("response_known"),
         F.count_if(F.col("conversion_flag") == 1).alias("converted"),
         F.count_if(F.col("conversion_flag").isin(0, 1)).alias("conversion_known"),
     )

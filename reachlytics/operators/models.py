@@ -88,17 +88,17 @@ def client_kmeans_segments(engagement: DataFrame, k: int = 5, seed: int = 7, max
             spread = float("inf")
 
 
-def frequency_response_curve(freq: DataFrame, window: int = 30) -> DataFrame:
+def frequency_response_curve(outcomes: DataFrame, window: int = 30) -> DataFrame:
     """Per channel, the best non-increasing response-rate curve over recent contact counts.
 
-    Rows are first aggregated to (channel, count) cells; the isotonic fit then
+    ``outcomes`` holds ``contact_outcomes``, summed to (channel, count) cells; the isotonic fit then
     runs per channel with ``applyInPandas`` on at most one row per cell.
     """
     bucket = f"contacts_last_{window}d"
     cells = (
-        freq.where(F.col("channel").isNotNull() & F.col("response_flag").isin(0, 1))
+        outcomes.where(F.col("channel").isNotNull() & (F.col("response_known") > 0))
         .groupBy("channel", bucket)
-        .agg(F.count(F.lit(1)).alias("rows"), F.avg("response_flag").alias("observed_rate"))
+        .agg(F.sum("response_known").alias("rows"), (F.sum("responded") / F.sum("response_known")).alias("observed_rate"))
     )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -218,22 +218,22 @@ def _poisson_one_steps() -> list[float]:
     return steps
 
 
-def optimal_frequency_bootstrap(freq: DataFrame, replicates: int = 200, min_sample: int = 100, window: int = 30,
+def optimal_frequency_bootstrap(outcomes: DataFrame, replicates: int = 200, min_sample: int = 100, window: int = 30,
                                 level: float = 0.95, seed: int = 17, blocks: int = 1000) -> DataFrame:
     """Resampled confidence intervals of conversion rate and mean revenue per channel and contact count,
     and how often each cell is its channel's best by mean revenue across resamples.
 
-    Block bootstrap: one pass sums the rows of each cell into at most ``blocks``
-    blocks by a hash of the row; each replicate then gives every block a
+    Block bootstrap over ``contact_outcomes``: one pass sums the contacts of each
+    cell into at most ``blocks`` blocks by a hash of client and day; each replicate then gives every block a
     Poisson(1) weight drawn from a hash of the block and the replicate number.
     The resampling work depends on the number of cells, not on the size of the
     log, and the draws are reproducible and survive task retries.
     """
     bucket = f"contacts_last_{window}d"
-    block = F.pmod(F.xxhash64(*freq.columns), F.lit(int(blocks))).alias("_block")
-    sums = freq.groupBy("channel", bucket, block).agg(
-        F.count("conversion_flag").alias("_cn"), F.sum("conversion_flag").alias("_cs"),
-        F.count("revenue").alias("_vn"), F.sum("revenue").alias("_vs"),
+    block = F.pmod(F.xxhash64("client_id", "deployment_date"), F.lit(int(blocks))).alias("_block")
+    sums = outcomes.groupBy("channel", bucket, block).agg(
+        F.sum("conversion_flags").alias("_cn"), F.sum("conversions").alias("_cs"),
+        F.sum("revenue_values").alias("_vn"), F.sum("revenue_total").cast("double").alias("_vs"), F.sum("contacts").alias("_n"),
     )
     rep = sums.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))).alias("_b"))
     draw = F.xxhash64("channel", bucket, "_block", "_b", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1))
@@ -247,10 +247,10 @@ def optimal_frequency_bootstrap(freq: DataFrame, replicates: int = 200, min_samp
         F.try_divide(F.lit(100.0) * F.col("_cs"), F.col("_cn").cast("double")).alias("_conv"),
         F.try_divide(F.col("_vs"), F.col("_vn").cast("double")).alias("_rev"),
     )
-    observed = freq.groupBy("channel", bucket).agg(
-        F.count(F.lit(1)).alias("sample_size"),
-        F.avg("conversion_flag").alias("_c"),
-        F.avg("revenue").alias("_v"),
+    observed = sums.groupBy("channel", bucket).agg(
+        F.sum("_n").alias("sample_size"),
+        F.try_divide(F.sum("_cs"), F.sum("_cn").cast("double")).alias("_c"),
+        F.try_divide(F.sum("_vs"), F.sum("_vn").cast("double")).alias("_v"),
     ).where(F.col("sample_size") >= int(min_sample))
     cells = cells.join(observed.select("channel", bucket), ["channel", bucket], "left_semi")
     best = Window.partitionBy("channel", "_b").orderBy(F.col("_rev").desc_nulls_last(), F.col(bucket))

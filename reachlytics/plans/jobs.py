@@ -39,7 +39,7 @@ from ..operators.feed import feed_rejects, parse_feed
 from ..operators import offers as off
 from ..operators.period import analysis_window as _window
 from ..sources.tables import conform_deployments, read_deployments_table, read_partition as _read_partition, read_table, table_path
-from ..sources.workspace import cut_lineage, job_dir, run_dir
+from ..sources.workspace import cut_lineage, job_dir, run_dir, store
 from . import contact_counts as cnt
 from . import erasure as era
 from . import maintenance as mnt
@@ -102,10 +102,6 @@ def contact_frequency_full_history(spark, data_dir, as_of=DEFAULT_AS_OF):
     return fq.contact_frequency(_log(spark, data_dir), report_from=start, report_to=end)
 
 
-def _counts(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return fq.contact_counts(_period(spark, data_dir, as_of))
-
-
 def _outcomes(spark, data_dir, as_of=DEFAULT_AS_OF):
     return fq.contact_outcomes(_period(spark, data_dir, as_of), [30])
 
@@ -505,12 +501,12 @@ def client_kmeans_segments(spark, data_dir, as_of=DEFAULT_AS_OF, k=5):
 
 def frequency_response_curve(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Per channel, the non-increasing response-rate curve over recent contact counts."""
-    return mdl.frequency_response_curve(_counts(spark, data_dir, as_of))
+    return mdl.frequency_response_curve(_outcomes(spark, data_dir, as_of))
 
 
 def response_propensity_model(spark, data_dir, as_of=DEFAULT_AS_OF, cutoff="2025-05-31"):
     """Response probability of contacts after ``cutoff`` from a model trained on earlier contacts."""
-    return mdl.response_propensity_model(contact_frequency(spark, data_dir, as_of), cutoff)
+    return mdl.response_propensity_model(store(contact_frequency(spark, data_dir, as_of)), cutoff)
 
 
 def client_conversion_propensity(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -520,7 +516,7 @@ def client_conversion_propensity(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 def optimal_frequency_bootstrap(spark, data_dir, as_of=DEFAULT_AS_OF, replicates=200):
     """Resampled intervals of conversion rate and revenue per channel and contact count."""
-    return mdl.optimal_frequency_bootstrap(_counts(spark, data_dir, as_of), replicates=replicates)
+    return mdl.optimal_frequency_bootstrap(_outcomes(spark, data_dir, as_of), replicates=replicates)
 
 
 def campaign_sql_reports(spark, data_dir, as_of=DEFAULT_AS_OF):

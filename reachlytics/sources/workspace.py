@@ -2,9 +2,9 @@
 
 On a cluster the shared folder is the one the session names in
 ``spark.checkpoint.dir``; it must be reachable by every executor, so a
-machine-local temporary folder is never used.  Only when the session names no
-folder (a local session, as in tests) does this module set one, under the
-session's warehouse directory.
+machine-local temporary folder is never used.  Only for a local session that
+names no folder, as in tests, does this module set one, under the session's
+warehouse directory.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set under the warehouse folder when unset."""
+    """The session's shared checkpoint folder; a local session without one gets it under its warehouse folder."""
     d = _conf(spark, "spark.checkpoint.dir")
     if d:
         return d.rstrip("/")
@@ -40,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = ctx.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not ctx.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or os.path.abspath("spark-warehouse")
     base = warehouse.rstrip("/") + "/_checkpoints"
     ctx.setCheckpointDir(base)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import DEFAULT_AS_OF
+from ..functions.dates import DEFAULT_AS_OF, to_date
 from ..operators.campaigns import CAMPAIGN_GRAIN, finish_campaign_performance, performance_sums
 from ..operators.clients import engagement_sums, finish_client_engagement
 from ..operators.feed import feed_rejects, parse_feed
@@ -34,7 +34,7 @@ from ..operators.partitions import OVERLAP_COLUMNS, verdict
 from ..operators.period import analysis_window
 from ..schema import DEPLOYMENT_COLUMNS, OUTCOME_COLUMNS, deployment_schema
 from ..sources.sinks import write_partitioned
-from .common import BucketTable, SlotTable, bucket_of, file_stream, path_exists, run_until_caught_up, touched_buckets
+from .common import BucketTable, SlotTable, bucket_of, file_stream, path_exists, read_text_file, run_until_caught_up, touched_buckets, write_text_file
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())]
@@ -65,6 +65,16 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
 # --- campaign performance ----------------------------------------------------------------------
 
 
+def _fixed_period(spark: SparkSession, out: str, as_of) -> None:
+    """Refuse to go on with another period: rows that the first one left out are not read again."""
+    path, day = f"{out}/period_end", to_date(as_of).isoformat()
+    before = read_text_file(spark, path)
+    if before is None:
+        write_text_file(spark, path, day)
+    elif before != day:
+        raise ValueError(f"{out} was started with as_of {before}; start afresh in another folder for {day}")
+
+
 def stream_campaign_performance(spark: SparkSession, source: str, out: str, checkpoint: str,
                                 as_of=DEFAULT_AS_OF, files_per_batch: int = 1) -> DataFrame:
     """Keep campaign performance current as contact rows land in ``source``.
@@ -77,6 +87,7 @@ def stream_campaign_performance(spark: SparkSession, source: str, out: str, chec
     small result table is rewritten from the previous one with those groups
     replaced.
     """
+    _fixed_period(spark, out, as_of)
     grain = list(CAMPAIGN_GRAIN)
     result = SlotTable(spark, f"{out}/result")
     measures = ["deployment_date", "response_flag", "response_date", "conversion_flag", "conversion_date", "revenue"]
@@ -154,6 +165,7 @@ def stream_client_engagement(spark: SparkSession, source: str, out: str, checkpo
                              as_of=DEFAULT_AS_OF, files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
     """Per-client engagement kept current: the state store holds each client's running sums;
     every batch rewrites only the result buckets of the clients it changed."""
+    _fixed_period(spark, out, as_of)
     table = BucketTable(spark, f"{out}/result", buckets)
     stream = analysis_window(file_stream(spark, source, deployment_schema(), files_per_batch), as_of)
     agg = stream.groupBy("client_id").agg(F.count(F.lit(1)).alias("total_contacts"), *engagement_sums())
@@ -196,6 +208,8 @@ def stream_outcome_upserts(spark: SparkSession, target_rows: DataFrame, source:
     """
     table = BucketTable(spark, f"{out}/target", buckets)
     cols = list(DEPLOYMENT_COLUMNS)
+    if table.last_batch() < 0 and target_rows.isEmpty():
+        return target_rows.select(*cols)  # nothing to correct yet; the corrections wait for the first rows
     if table.read() is None:  # also after a first load that was cut off before its commit
         base = target_rows.select(*cols).distinct().withColumn("bucket", bucket_of(F.col("tactic_id"), buckets))
         table.write(base, -1, list(range(buckets)))
@@ -317,6 +331,8 @@ def stream_load_pattern_monitor(spark: SparkSession, source: str, schema: T.Stru
         if batch_id <= result.last_batch():
             return
         days = [r[0] for r in batch.select(date_col).distinct().collect()]
+        if not days:
+            return
         pres = batch.groupBy(*keys, date_col).agg(F.count(F.lit(1)).alias("_rows"))
         # Each batch keeps its own presence rows, so a replayed batch rewrites them.
         pres.write.mode("overwrite").partitionBy(date_col).parquet(f"{presence_path}/batch={batch_id}")
@@ -359,6 +375,8 @@ def stream_load_pattern_monitor(spark: SparkSession, source: str, schema: T.Stru
 
     stream = file_stream(spark, source, schema, files_per_batch)
     run_until_caught_up(stream.writeStream.foreachBatch(body), checkpoint)
-    return result.read()
-
-
+    found = result.read()
+    if found is None:
+        counts = ", ".join(f"{c} bigint" for c in OVERLAP_COLUMNS)
+        return spark.createDataFrame([], f"new_date date, old_date date, {counts}, pattern string, read_strategy string")
+    return found

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reachlytics.functions.csv import split_fields
+from reachlytics.functions.csv import split_fields, unquote
+from reachlytics.functions.dates import to_date
 from reachlytics.operators import campaigns as camp
 from reachlytics.operators import clients as cli
 from reachlytics.operators import frequency as fq
@@ -202,3 +203,22 @@ def test_no_contacts_give_no_rfm_scores(period):
 def test_an_empty_client_id_counts_as_a_client(spark):
     log = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "client_id string")
     assert sketches.approx_unique_clients(log, []).first().approx_clients == 3
+
+
+def test_any_character_stays_in_a_quoted_field(spark):
+    fields = ["a", "x,\uffff\ufffe0", "\uffff", "\ufffe1"]
+    line = ",".join(f'"{f}"' for f in fields)
+    row = spark.createDataFrame([(line,)], "line string").select(F.transform(split_fields(F.col("line")), unquote).alias("f")).first()
+    assert row.f == fields
+
+
+def test_today_follows_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        days = set()
+        for other in ("Pacific/Kiritimati", "Pacific/Pago_Pago"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            days.add(to_date(None))
+        assert len(days) == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

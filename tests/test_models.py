@@ -141,7 +141,8 @@ def test_bootstrap_width_follows_the_known_spread(spark):
 
     # Made-up outcomes for the test: 10,000 contacts, a fifth convert, revenue alternates between 0 and 100.
     freq = spark.range(10000).selectExpr(
-        "id", "'EMAIL' AS channel", "0L AS contacts_last_30d", "CAST(id % 5 = 0 AS INT) AS conversion_flag", "CAST(id % 2 * 100 AS DOUBLE) AS revenue"
+        "CAST(id AS STRING) AS client_id", "DATE'2025-01-01' AS deployment_date", "'EMAIL' AS channel", "0L AS contacts_last_30d", "1L AS contacts",
+        "1L AS conversion_flags", "CAST(id % 5 = 0 AS INT) AS conversions", "1L AS revenue_values", "CAST(id % 2 * 100 AS DECIMAL(24, 8)) AS revenue_total",
     )
     r = optimal_frequency_bootstrap(freq, replicates=400).first()
     # Standard errors: 100 sqrt(0.2 x 0.8 / n) = 0.4 and 50 / sqrt(n) = 0.5; an interval spans 2 x 1.96 of them.
