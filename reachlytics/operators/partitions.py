@@ -63,6 +63,54 @@ def partition_overlap(old: DataFrame, new: DataFrame, keys: Sequence[str] = DEFA
     )
 
 
+def _key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(_key_hash(keys), F.lit(int(buckets))).alias("bucket")
+
+
+def _key_hash(keys: Sequence[str], *salt: Column) -> Column:
+    # The hash passes over NULLs, so their places are hashed as well.
+    return F.xxhash64(*salt, *[F.col(k).isNull() for k in keys], *keys)
+
+
+def key_checksums(partition: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, buckets: int = 4096) -> DataFrame:
+    """A partition in short: rows, distinct keys and 128 checksum bits over these for each hash bucket of keys.
+
+    The checksums do not depend on the order of rows or on repeated keys.
+    """
+    per_key = partition.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hashed = per_key.select(_key_bucket(keys, buckets), "_rows", _key_hash(keys, F.lit(1)).alias("_a"), _key_hash(keys, F.lit(2)).alias("_b"))
+    return hashed.groupBy("bucket").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("keys"), F.bit_xor("_a").alias("check_a"), F.bit_xor("_b").alias("check_b")
+    )
+
+
+def overlap_by_checksums(old: DataFrame, new: DataFrame, old_sums: DataFrame, new_sums: DataFrame,
+                         keys: Sequence[str] = DEFAULT_KEYS, buckets: int = 4096) -> DataFrame:
+    """``partition_overlap`` of two partitions whose ``key_checksums`` are at hand.
+
+    Buckets with equal checksums hold the same keys and are only counted; rows
+    of the others are compared key by key.  Partitions with the same keys are
+    thus compared without shuffling one of them.
+    """
+    sides = old_sums.alias("o").join(new_sums.alias("w"), "bucket", "full_outer")
+    equal = F.coalesce(
+        (F.col("o.keys") == F.col("w.keys")) & (F.col("o.check_a") == F.col("w.check_a")) & (F.col("o.check_b") == F.col("w.check_b")), F.lit(False)
+    )
+    nothing = F.lit(0).cast("bigint")
+    same = sides.where(equal).select(
+        F.col("o.rows").alias("old_rows"), F.col("w.rows").alias("new_rows"), F.col("o.keys").alias("overlap"),
+        nothing.alias("only_in_new"), nothing.alias("only_in_old"),
+    )
+    # At most one row per bucket.
+    differing = F.broadcast(sides.where(~equal).select("bucket"))
+
+    def changed(side: DataFrame) -> DataFrame:
+        return side.select(*keys, _key_bucket(keys, buckets)).join(differing, "bucket", "left_semi")
+
+    both = same.unionByName(partition_overlap(changed(old), changed(new), keys))
+    return both.agg(*[F.sum(c).alias(c) for c in OVERLAP_COLUMNS])
+
+
 def load_pattern(overlap: DataFrame) -> DataFrame:
     """Add ``pattern`` and ``read_strategy`` to a partition comparison."""
     pattern, strategy = verdict(F.col("overlap"), F.col("only_in_new"))

@@ -269,6 +269,21 @@ def partition_overlap(spark, data_dir, table="offer_snapshots", old_date=OLD_DAT
     return part.partition_overlap(old, new, keys)
 
 
+def partition_key_changes(spark, data_dir, table="offer_snapshots", old_date=OLD_DATE, new_date=NEW_DATE,
+                          keys: Sequence[str] = part.DEFAULT_KEYS, sums=None):
+    """The partition comparison from stored checksums: only key buckets that differ are read in full.
+
+    ``sums`` names the folder that keeps each day's checksums, so a day is
+    summed up once and compared with any other; without it they are made anew.
+    """
+    sides = _sides(spark, data_dir, table, old_date, new_date)
+    kept = [
+        mnt.stored_once(part.key_checksums(side, keys), f"{sums or run_dir(spark, 'partition_sums')}/{table}/{to_date(day)}")
+        for side, day in zip(sides, (old_date, new_date))
+    ]
+    return part.overlap_by_checksums(*sides, *kept, keys)
+
+
 def load_pattern(spark, data_dir, table="offer_snapshots", old_date=OLD_DATE, new_date=NEW_DATE,
                  keys: Sequence[str] = part.DEFAULT_KEYS):
     """The partition comparison with its snapshot / append / inconclusive verdict."""

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reachlytics.operators import campaigns as camp
 from reachlytics.operators import frequency as fq
+from reachlytics.operators import partitions as part
 from reachlytics.operators.period import analysis_window
 from reachlytics.plans import jobs
-from reachlytics.sources.tables import read_deployments_table
+from reachlytics.sources.sinks import write_bucketed
+from reachlytics.sources.tables import read_deployments_catalog, read_deployments_table
 
 from .oracle import rows_of
 
@@ -102,3 +104,33 @@ def test_summed_outcomes_equal_single_contacts(period, analysis, count):
     summed = analysis(fq.contact_outcomes(period, [30]), min_sample=0, count=count)
     single = analysis(fq.contact_counts(period), min_sample=0, count=count)
     assert rows_of(summed) == rows_of(single)
+
+
+def test_a_bucketed_log_is_joined_without_a_shuffle(spark, period, tmp_path):
+    write_bucketed(period, "bucketed_log", str(tmp_path / "log"), buckets=8)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        log = read_deployments_catalog(spark, "bucketed_log")
+        stored = fq.attach_outcomes(fq.contact_counts(period), log)
+        assert plan_text(stored).count("hashpartitioning(tactic_id") == 1
+        assert plan_text(fq.attach_outcomes(fq.contact_counts(period), period)).count("hashpartitioning(tactic_id") == 2
+        assert Counter(rows_of(stored)) == Counter(rows_of(fq.attach_outcomes(fq.contact_counts(period), period)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_equal_partitions_are_compared_by_checksums_alone(spark):
+    keys = ["a", "b"]
+    old = spark.range(2000).selectExpr("IF(id % 9 = 0, NULL, id % 700) AS a", "IF(id % 5 = 0, NULL, id) AS b")
+    new = old.unionByName(old.limit(50))
+    for changed in (new, new.where("a < 650 OR a IS NULL"), new.unionByName(spark.range(3).selectExpr("id AS a", "id + 9000 AS b")), old.limit(0)):
+        sums = [part.key_checksums(side, keys, 64) for side in (old, changed)]
+        found = part.overlap_by_checksums(old, changed, *sums, keys, 64)
+        assert rows_of(found) == rows_of(part.partition_overlap(old, changed, keys))
+
+
+def test_segment_analyses_join_no_single_contacts(spark, sf001):
+    for job in (jobs.revenue_by_segment_month, jobs.segment_response_by_channel):
+        before_join = plan_text(job(spark, sf001)).split("Join")
+        assert all("FileScan" not in side or "HashAggregate" in side for side in before_join[1:])
