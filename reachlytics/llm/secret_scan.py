@@ -49,6 +49,17 @@ IDENTIFIERS = b" ".join(
     abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789""".split()
 )
 
+#: Ordinary text in front of what is measured: short texts alone are too small for zstandard to learn
+#: how often letters occur, and names made of words would look random.
+PROSE = b"""
+The service reads its settings from a file when it starts, and every change is written to the log
+before it takes effect. Several departments share one account, so the count of open requests can grow
+quickly on busy mornings. Please check /usr/share/doc/examples/readme-first.txt or the other paths that
+are listed at the end of this page. Which of these values belong together is explained in the chapter on
+quality_of_measurements_and_their_limits. If nothing else helps, ask a colleague who knows the project,
+describe what you expected to happen, and add the exact message that was shown on the screen.
+"""
+
 
 @cache
 def _compressor() -> zstandard.ZstdCompressor:
@@ -67,7 +78,7 @@ def novelty(text: str, start: int, end: int) -> float:
     blank, reach = " " * len(copy), SURROUNDING + len(copy)
     left = text[max(0, start - reach) : start].replace(copy, blank)[-SURROUNDING:]
     right = text[end : end + reach].replace(copy, blank)[:SURROUNDING]
-    before = (left + right).encode()
+    before = PROSE + (left + right).encode()
     span = text[start:end].encode()
     return (len(size(before + span)) - len(size(before))) / len(span)
 
@@ -78,13 +89,17 @@ def secret_spans(text: str | None) -> Iterator[tuple[int, str, int]]:
     known = [(m.start(), "assign", m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     known += [(m.start(), kind, m.end()) for kind, found in (("access", _ACCESS), ("hex", _HEX)) for m in found.finditer(text)]
     yield from known
+    known.sort()
+    passed = reached = 0  # known spans that start before the candidate ends, and the furthest end of these
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        if text.startswith("=", end) and _NAME.fullmatch(text, start, end):
+        while passed < len(known) and known[passed][0] < end:
+            reached = max(reached, known[passed][2])
+            passed += 1
+        if reached > start or (text.startswith("=", end) and _NAME.fullmatch(text, start, end)):
             continue
-        if _CONTEXT.search(text, max(0, start - REACH), start) and not any(a < end and start < b for a, _, b in known):
-            if novelty(text, start, end) >= NOVELTY:
-                yield start, "novel", end
+        if _CONTEXT.search(text, max(0, start - REACH), start) and novelty(text, start, end) >= NOVELTY:
+            yield start, "novel", end
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", secrets: str = "secrets") -> DataFrame:
