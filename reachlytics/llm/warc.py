@@ -13,6 +13,7 @@ header value end in the line's text, as the line break written after it would co
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Iterator
 
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1\r\n"
+#: What a revisit record refers to: an earlier payload with the same digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes of payload in one segment, at most.
 CHUNK = 1 << 20
 #: Shorter payloads are always stored, as a reference to an equal one takes as much room.
@@ -124,7 +127,8 @@ def write_archives(pages: DataFrame, path: str, chunk: int = CHUNK, **columns: s
         F.lit(VERSION),
         _header("WARC-Type", kind),
         _header("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), name, F.lit(">"))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.lit(f"{dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}")),
+        _header("WARC-Profile", F.when(kind == "revisit", F.lit(SAME_PAYLOAD))),
         _header("WARC-Target-URI", F.when(first, F.col("url"))),
         _header("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha256:"), F.col("whole")))),
         _header("WARC-Segment-Number", F.when(~single, F.col("chunk_no") + 1)),
@@ -140,17 +144,20 @@ def write_archives(pages: DataFrame, path: str, chunk: int = CHUNK, **columns: s
     segments.select(record.alias("value")).write.option("lineSep", "\r\n").option("compression", "gzip").text(path)
 
 
-def read_chunks(spark: SparkSession, path: str) -> DataFrame:
+def read_chunks(spark: SparkSession, path: str, version: str = "1.1") -> DataFrame:
     """One row per segment: ``record`` and ``chunk_no``, the headers as text columns, and ``data``.
 
+    ``version`` is that of the archives; many public ones have ``1.0``.  Headers that only
+    ``write_archives`` sets are null in archives of others.
+
     A segment whose length differs from its header raises an error: the archive is damaged, or its
     writer left the version line inside a payload.
     """
-    rows = spark.read.option("lineSep", VERSION).text(path).where("value != ''")
+    rows = spark.read.option("lineSep", f"WARC/{version}\r\n").text(path).where("value != ''")
     split = rows.select(F.col("value").cast("binary").alias("raw"), F.substring_index("value", "\r\n\r\n", 1).alias("head"))
 
     def header(name: str) -> Column:
-        found = F.regexp_extract(F.concat(F.lit("\r\n"), "head", F.lit("\r\n")), rf"\r\n{name}: (.*?)\r\n", 1)
+        found = F.regexp_extract(F.concat(F.lit("\r\n"), "head", F.lit("\r\n")), rf"(?i)\r\n{name}: ?([^\r\n]*)\r\n", 1)
         return F.when(found != "", F.regexp_replace(found, r"(WARC/1\.1 *) \z", "$1"))
 
     data = F.expr("substring(raw, octet_length(head) + 5, octet_length(raw) - octet_length(head) - 8)")
@@ -190,14 +197,14 @@ def _joined_digests(chunks: DataFrame) -> DataFrame:
     return ordered.mapInArrow(digested, "record string, bytes bigint, digest string")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, version: str = "1.1") -> DataFrame:
     """One row per record: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``,
     ``payload_digest`` and ``intact``.
 
     Length and digest of stored payloads are taken from the bytes read and must agree with the header
     for ``intact``; those of revisits are the ones that the header gives.
     """
-    chunks = read_chunks(spark, path)
+    chunks = read_chunks(spark, path, version)
     longer = _joined_digests(chunks.where(~F.col("single")))
     first = chunks.where("chunk_no = 0").withColumns({"own_bytes": F.octet_length("data").cast("bigint"), "own_digest": F.sha2("data", 256)})
     stored = F.col("record_type") == "response"
