@@ -66,6 +66,16 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(host, F.regexp_replace(url_path(url), "/+$", "")), F.when(told != "", told)))
 
 
+#: Signs that HTML may write as entities in a link, the ampersand last as others begin with it.
+_ENTITIES = (('"', "&(quot|#34|#x22);"), ("'", "&(apos|#39|#x27);"), ("/", "&(sol|#47|#x2[fF]);"), ("&", "&(amp|#38|#x26);"))
+
+
+def _decoded(link: Column) -> Column:
+    for sign, coded in _ENTITIES:
+        link = F.regexp_replace(link, coded, sign)
+    return link
+
+
 def page_links(url: Column, html: Column) -> Column:
     """Full URLs that a page names as its canonical address or redirects to at once."""
     found = F.array(
@@ -75,7 +85,7 @@ def page_links(url: Column, html: Column) -> Column:
     site = F.concat(F.lit("http://"), url_host(url))
     folder = F.regexp_extract(url_path(url), r"^.*/", 0)
     return F.transform(
-        F.filter(found, lambda link: link != ""),
+        F.transform(F.filter(found, lambda link: link != ""), _decoded),
         lambda link: F.when(link.contains("://"), link)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
         .when(link.startswith("/"), F.concat(site, link))
