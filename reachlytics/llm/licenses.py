@@ -52,8 +52,21 @@ NOTICES = (
     Template("gpl-3.0", "licensed under the gnu general public license version 3", "3"),
     Template("mit", "released under the mit license", "mit"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla 2"),
 )
+#: Names and tags of licenses, too short to be found with changes.
+NAMES = (
+    *(Template("cc-by", f"commons attribution {version}") for version in "234"),
+    *(Template("cc-by-nc", f"attribution noncommercial {version}") for version in "234"),
+    *(Template("cc-by-sa", f"attribution sharealike {version}") for version in "234"),
+    Template("apache-2.0", "license identifier apache"),
+    Template("bsd", "license identifier bsd"),
+    Template("gpl", "license identifier gpl"),
+    Template("isc", "license identifier isc"),
+    Template("mit", "license identifier mit"),
+    Template("mpl-2.0", "license identifier mpl"),
+)
 
 
 def _grams(words: Column) -> Column:
@@ -69,7 +82,7 @@ def _inserted(n_words):
 
 
 def find_licenses(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", templates: Sequence[Template] = PHRASES + NOTICES
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", templates: Sequence[Template] = PHRASES + NOTICES + NAMES
 ) -> DataFrame:
     """One row per document: id, ``n_words`` and ``spans`` of (template, label, first, end, share).
 
