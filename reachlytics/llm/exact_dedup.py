@@ -40,14 +40,14 @@ def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """One row of each group of equal texts, with all its columns.
 
     The row with the smallest (or largest) id stays, rows without an id last; further ties are
-    settled by the other columns, so repeated rows leave one.
+    settled by a hash of the other columns, which may be of any type, so repeated rows leave one.
     """
-    best, unnamed = {"smallest": (F.min, F.col(doc_id).isNull()), "largest": (F.max, F.col(doc_id).isNotNull())}[keep]
-    others = F.struct(F.col(text).isNull().alias("no text"), *(c for c in docs.columns if c != text)).alias("row")
+    best, unnamed = {"smallest": (F.min_by, F.col(doc_id).isNull()), "largest": (F.max_by, F.col(doc_id).isNotNull())}[keep]
+    others = F.struct(F.col(text).isNull().alias("no text"), *(c for c in docs.columns if c != text))
     content = _content(text)
     groups = docs.groupBy(_hash(content).alias("hash"), content.alias("content")).agg(
-        best(F.struct(unnamed.alias("rank"), F.col(doc_id).alias("id"), others)).alias("best")
+        best(others, F.struct(unnamed.alias("rank"), F.col(doc_id).alias("id"), F.xxhash64(F.to_json(others)).alias("tie"))).alias("row")
     )
-    row = F.col("best")["row"]
+    row = F.col("row")
     kept_text = F.when(~row["no text"], F.col("content")).alias(text)
     return groups.select(*(kept_text if c == text else row[c].alias(c) for c in docs.columns))
