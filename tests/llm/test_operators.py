@@ -1,5 +1,6 @@
 """The operators' own interfaces: what they keep, cut and link, on rows built here."""
 
+import datetime as dt
 import random
 from collections import Counter
 
@@ -167,3 +168,61 @@ def test_quality_without_both_labels_keeps_everything(spark):
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
     model = quality.fit_on_labels(docs, labels)
     assert {r.score for r in quality.score_quality(docs, model).collect()} == {0.5}
+
+
+def test_license_names_and_tags_are_found(spark):
+    wordings = [
+        ("// SPDX-License-Identifier: MIT", {"mit"}), ("SPDX-License-Identifier: Apache-2.0", {"apache-2.0"}),
+        ("Creative Commons Attribution 4.0 International", {"cc-by"}), ("Creative Commons Attribution-NonCommercial 4.0", {"cc-by-nc"}),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", {"isc"}),
+        ("the license identifier of a car", set()),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(wordings)], "doc_id long, text string")).collect()
+    assert {r.doc_id: {s.label for s in r.spans} for r in found} == {i: labels for i, (_, labels) in enumerate(wordings)}
+
+
+@pytest.mark.parametrize("text", [
+    "token count by department_of_mathematics_and_statistics", "the key is in /usr/local/share/applications/firefox-browser",
+    "secret garden-in-the-morning-sun", "private repositories_of_the_organisation",
+])
+def test_names_in_short_texts_are_no_secrets(text):
+    assert novel_strings(text) == [] and novel_strings(f"the key {MADE_UP_KEY}") == [MADE_UP_KEY]
+
+
+def test_known_secrets_hide_overlapping_candidates():
+    lines = [f"token: {'0123456789abcdef' * 2}", f"auth {MADE_UP_KEY}", "token = abc", f"key {MADE_UP_KEY}"] * 3000
+    assert novel_strings("\n".join(lines)) == [MADE_UP_KEY] * 6000
+
+
+def test_links_with_entities_meet_their_page(spark):
+    pages = [(1, "http://bad.com/x?a=1&b=2", ""), (2, "http://other.net/", '<link rel="canonical" href="http://bad.com/x?a=1&amp;b=2">')]
+    got = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), [url_filter.Rule("block", "bad.com", "/")])
+    assert {r.verdict for r in got.collect()} == {"block"}
+
+
+def test_duplicates_of_tables_with_any_column_type(spark):
+    docs = spark.range(6).selectExpr("id % 2 AS doc_id", "IF(id < 4, 'same', NULL) AS text", "map('k', id) AS meta", "array(NULL, id) AS parts")
+    kept = exact_dedup.drop_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(0, ""), (0, "same")] and all("k" in r.meta for r in kept)
+
+
+def test_archive_of_another_writer(spark, tmp_path):
+    # A hand-made archive in the older version, with header names in other letters.
+    body = "HTTP/1.1 200 OK\r\n\r\nhello"
+    record = "WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:uuid:{}>\r\nWARC-Target-URI: http://a.com/\x85x\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    (tmp_path / "old.warc").write_bytes("".join(record.format(i, len(body), body) for i in range(2)).encode())
+    got = warc.read_records(spark, str(tmp_path / "old.warc"), version="1.0").collect()
+    assert [(r.url, r.record_type, r.payload_bytes) for r in got] == [("http://a.com/\x85x", "response", len(body))] * 2
+
+
+def test_archive_dates_are_utc_and_revisits_have_a_profile(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        warc.write_archives(spark.createDataFrame([(i, "http://a", "x" * 200) for i in range(2)], "page_id long, url string, html string"), f"{tmp_path}/a")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    lines = [r.value for r in spark.read.text(f"{tmp_path}/a").collect()]
+    written = [dt.datetime.fromisoformat(line[11:].strip()) for line in lines if line.startswith("WARC-Date")]
+    assert len(written) == 2 and all(abs(w - dt.datetime.now(dt.UTC)) < dt.timedelta(minutes=5) for w in written)
+    assert sum(line.startswith("WARC-Profile") for line in lines) == 1
