@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -138,6 +138,18 @@ def _row_features(df: DataFrame) -> DataFrame:
     )
 
 
+def _fit_to_tolerance(stages: list, rows: DataFrame) -> PipelineModel:
+    """Fit feature stages and the regression after them, which gets more iterations until its tolerance ends them."""
+    *features, regression = stages
+    prepared = Pipeline(stages=features).fit(rows)
+    inputs = prepared.transform(rows)
+    while True:
+        model = regression.fit(inputs)
+        if len(model.summary.objectiveHistory) <= regression.getMaxIter():
+            return PipelineModel([prepared, model])
+        regression = regression.copy({regression.maxIter: 4 * regression.getMaxIter()})
+
+
 def response_propensity_model(freq: DataFrame, cutoff="2025-05-31", reg: float = 0.01) -> DataFrame:
     """Train a logistic model of response on contacts up to ``cutoff`` and score later contacts.
 
@@ -162,7 +174,7 @@ def response_propensity_model(freq: DataFrame, cutoff="2025-05-31", reg: float =
     ]
     if train.isEmpty():
         raise ValueError(f"no contact up to {day} has a known response to learn from")
-    model = Pipeline(stages=stages).fit(train)
+    model = _fit_to_tolerance(stages, train)
     scored = model.transform(score)
     return scored.select(
         "tactic_id", "client_id", "deployment_date", vector_to_array("probability")[1].alias("response_probability")
@@ -199,11 +211,11 @@ def client_conversion_propensity(dep: DataFrame, as_of=DEFAULT_AS_OF, horizon_da
     filled = data.fillna(0.0, subset=cols)
     if filled.isEmpty():
         raise ValueError(f"no client has contacts up to {cut} to learn from")
-    model = Pipeline(stages=[
+    model = _fit_to_tolerance([
         CountVectorizer(inputCol="_channels", outputCol="_used", binary=True),
         VectorAssembler(inputCols=[*cols, "_used"], outputCol="features"),
         LogisticRegression(labelCol="_y", regParam=reg, maxIter=50),
-    ]).fit(filled.withColumn("_y", F.col("label").cast("double")))
+    ], filled.withColumn("_y", F.col("label").cast("double")))
     return model.transform(filled).select("client_id", "label", vector_to_array("probability")[1].alias("probability"))
 
 
