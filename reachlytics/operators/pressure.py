@@ -94,12 +94,31 @@ def gap_band(days: str = "days_since_last_contact"):
     )
 
 
-def contact_gap_distribution(freq: DataFrame) -> DataFrame:
-    """Per channel and gap band: contacts and response rate (non-NULL flags)."""
-    return freq.groupBy("channel", gap_band().alias("gap_band")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("contacts"),
-        r2(F.try_divide(F.lit(100.0) * F.sum("response_flag"), F.count("response_flag").cast("double"))).alias("response_rate"),
+def contact_gap_distribution(dep: DataFrame) -> DataFrame:
+    """Per channel and gap band: contacts and response rate (non-NULL flags).
+
+    Only the first contact of a client's day has a gap to an earlier day; the
+    day's other contacts follow on the same day.  So one row per client and day
+    goes through the window, and band ``0`` is each channel's total less these
+    first contacts.  The first contact is the one with the smallest id (NULL
+    last), then the smallest other columns, as in ``contact_frequency``.
+    """
+    dated = dep.where(F.col("deployment_date").isNotNull())
+    others = [c for c in dated.columns if c not in ("client_id", "deployment_date", "tactic_id")]
+    earliest = F.min(F.struct(F.col("tactic_id").isNull().alias("_no_id"), "tactic_id", *others))
+    days = dated.groupBy("client_id", "deployment_date").agg(earliest.alias("_first"))
+    gap = F.datediff("deployment_date", F.lag("deployment_date").over(Window.partitionBy("client_id").orderBy("deployment_date")))
+    firsts = days.select("_first.channel", "_first.response_flag", gap.alias("days_since_last_contact"))
+    sums = {"contacts": F.count(F.lit(1)), "_responses": F.coalesce(F.sum("response_flag"), F.lit(0)), "_known": F.count("response_flag")}
+    named = [total.alias(name) for name, total in sums.items()]
+    by_band = firsts.groupBy("channel", gap_band().alias("gap_band")).agg(*named)
+    same_day = F.lit("0").alias("gap_band")
+    parts = by_band.unionByName(dated.groupBy("channel", same_day).agg(*named)).unionByName(
+        by_band.select("channel", same_day, *[(-F.col(name)).alias(name) for name in sums])
     )
+    g = parts.groupBy("channel", "gap_band").agg(*[F.sum(name).alias(name) for name in sums]).where(F.col("contacts") > 0)
+    rate = r2(F.try_divide(F.lit(100.0) * F.col("_responses"), F.col("_known").cast("double")))
+    return g.select("channel", "gap_band", F.col("contacts").cast("bigint").alias("contacts"), rate.alias("response_rate"))
 
 
 def campaign_saturation(dep: DataFrame, days: int = 30) -> DataFrame:

@@ -364,7 +364,7 @@ def client_contact_bursts(spark, data_dir, as_of=DEFAULT_AS_OF, gap_days=7):
 
 def contact_gap_distribution(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Contacts and response rate by channel and gap since the previous contact."""
-    return pr.contact_gap_distribution(contact_frequency(spark, data_dir, as_of))
+    return pr.contact_gap_distribution(_period(spark, data_dir, as_of))
 
 
 def last_touch_attribution(spark, data_dir, as_of=DEFAULT_AS_OF):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ..functions.dates import DEFAULT_AS_OF, period_bounds
 from ..operators.campaigns import campaign_performance, monthly_trends
 from ..operators.clients import client_engagement, client_segments
-from ..operators.frequency import contact_frequency, frequency_impact, optimal_frequency
+from ..operators.frequency import contact_frequency, contact_outcomes, frequency_impact, optimal_frequency
 from ..operators.period import analysis_window
 from ..sources.sinks import register_views
 from .report import DEFAULT_TITLE, default_generated_at
@@ -66,15 +66,15 @@ ORDER BY channel NULLS FIRST, optimal_contacts_per_30d
 def publish_views(log: DataFrame, as_of=DEFAULT_AS_OF) -> None:
     """Register the log as ``deployments`` and the six analyses as session views."""
     dep = analysis_window(log, as_of)
-    freq = contact_frequency(dep)
+    outcomes = contact_outcomes(dep)
     register_views(
         {
             "deployments": log,
-            "contact_frequency": freq,
+            "contact_frequency": contact_frequency(dep),
             "campaign_performance": campaign_performance(dep),
-            "frequency_impact": frequency_impact(freq),
+            "frequency_impact": frequency_impact(outcomes),
             "client_engagement": client_segments(client_engagement(dep, as_of)),
-            "optimal_frequency": optimal_frequency(freq),
+            "optimal_frequency": optimal_frequency(outcomes),
             "monthly_trends": monthly_trends(dep),
         }
     )
