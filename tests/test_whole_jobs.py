@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reachlytics.operators.campaigns import campaign_performance
@@ -12,7 +13,8 @@ from reachlytics.operators.quality import apply_outcome_updates, clean_deploymen
 from reachlytics.plans import jobs
 from reachlytics.plans import maintenance as mnt
 from reachlytics.plans.contact_counts import refresh_contact_counts
-from reachlytics.sources.tables import read_deployments_table
+from reachlytics.sources.sinks import publish_months
+from reachlytics.sources.tables import read_deployments_catalog, read_deployments_table
 
 from .oracle import rows_of
 
@@ -35,6 +37,50 @@ def test_nightly_refresh_takes_each_file_once(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{out}/report/best_frequency").columns[0] == "report_section"
 
 
+def test_corrections_rewrite_only_their_months(spark, sf001, tmp_path):
+    folder, table = str(tmp_path / "log's"), "monthly_contact_log"
+    log = clean_deployments(read_deployments_table(spark, sf001))
+    updates = spark.read.parquet(f"{sf001}/outcome_updates.parquet")
+    publish_months(log, table, folder)
+    assert Counter(rows_of(spark.table(table).drop("log_month"))) == Counter(rows_of(log))
+    july = log.where("date_format(deployment_date, 'yyyy-MM') = '2025-07'").select("tactic_id")
+    few = updates.join(july, "tactic_id", "left_semi").join(log.where("deployment_date < '2025-07-01'"), "tactic_id", "left_anti")
+    before = _month_files(spark, table)
+    assert mnt.update_log_months(table, folder, few) == ["2025-07"]
+    assert {month for month, _ in before ^ _month_files(spark, table)} == {"2025-07"}
+    assert Counter(rows_of(read_deployments_catalog(spark, table))) == Counter(rows_of(apply_outcome_updates(log, few).distinct()))
+    assert mnt.update_log_months(table, folder, few) == []
+
+
+def _month_files(spark, table):
+    return {tuple(r) for r in spark.table(table).select("log_month", F.input_file_name()).distinct().collect()}
+
+
+def test_a_night_cut_off_between_months_is_taken_up_again(spark, sf001, tmp_path, monkeypatch):
+    log = read_deployments_table(spark, sf001)
+    # Made-up file names, so that the second night has a new file.
+    feed = spark.read.parquet(f"{sf001}/deployment_feed.parquet").withColumn("file_name", F.concat(F.lit("night"), F.col("line_no") % 2))
+    updates = spark.read.parquet(f"{sf001}/outcome_updates.parquet")
+    tonight = {}
+    for name, stops in (("smooth_log", False), ("broken_log", True)):
+        out = str(tmp_path / name)
+        mnt.nightly_log_refresh(log, feed.where("file_name = 'night0'"), updates, name, out)
+        if stops:
+            with monkeypatch.context() as m:
+                # Made-up crash: only one of the months reaches the table.
+                def some(df, table, folder):
+                    month = df.agg(F.max("deployment_date")).first()[0].replace(day=1)
+                    publish_months(df.where(F.trunc("deployment_date", "month") == F.lit(month)), table, folder)
+                    raise RuntimeError("made-up crash")
+
+                m.setattr(mnt, "publish_months", some)
+                with pytest.raises(RuntimeError):
+                    mnt.nightly_log_refresh(log, feed, updates, name, out)
+        mnt.nightly_log_refresh(log, feed, updates, name, out)
+        tonight[name] = Counter(rows_of(spark.table(name)))
+    assert tonight["smooth_log"] == tonight["broken_log"]
+
+
 def test_exports_report_writes_every_table(spark, sf001, tmp_path):
     out = str(tmp_path / "exports")
     for _ in range(2):
