@@ -4,24 +4,29 @@ The automaton holds every run of words of the benchmark items.  The words of a d
 through it; after each word it knows the longest run ending there that some item contains.  Runs of
 at least ``window`` words are leaked passages.  An item with fewer words counts when all of it occurs.
 
-Documents are mapped row by row without a shuffle.  Items are taken in blocks of bounded size: each
-block is one automaton, sent to the executors on its own, so benchmarks of any size fit.
+Documents are mapped row by row, once, without a shuffle.  Items are split into blocks of bounded
+size.  Each block becomes one automaton, built in a task and stored in the shared folder; workers hold
+one at a time, so benchmarks of any size fit and none passes through the driver.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachlytics.llm.words import cut_words, words
-from reachlytics.sources.workspace import cut_lineage
+from reachlytics.llm.words import cut_words, word_array, words
+from reachlytics.sources.workspace import run_dir
 
 #: Words in a leaked passage at least.
 WINDOW = 10
-#: Item words in one automaton: about 0.1 GB in each Python worker.
+#: Item words in one automaton, on average: about 0.1 GB in each Python worker.
 BLOCK_WORDS = 100_000
 #: A document is dropped when leaked passages make up more than this share of its words.
 MAX_COVERAGE = 0.5
@@ -138,15 +143,33 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _item_blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    block, size = [], 0
-    for name, item in benchmark.select(F.col(item_id).cast("string"), F.col(text).cast("string")).toLocalIterator():
-        block.append((name, words(item)))
-        size += len(block[-1][1])
-        if size >= BLOCK_WORDS:
-            yield block
-            block, size = [], 0
-    yield block
+def _stored_automata(benchmark: DataFrame, item_id: str, text: str, window: int) -> list[str]:
+    """Build the automata of all items in tasks; returns the names under which workers find their files.
+
+    Long items are cut into pieces that share ``window - 1`` words, so each window lies whole in a piece.
+    """
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col(item_id).cast("string").alias("name"), word_array(F.col(text)).alias("words")).distinct()
+    step = max(1, BLOCK_WORDS // 10)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)), F.lit(step))
+    cut = F.transform(starts, lambda start: F.slice("words", start, step + window - 1))
+    pieces = items.where(F.size("words") > 0).select("name", F.posexplode(cut).alias("place", "piece"))
+    total = pieces.agg(F.sum(F.size("piece"))).first()[0]
+    if not total:
+        return []
+    block = F.pmod(F.xxhash64("name", "place", "piece"), F.lit(math.ceil(total / BLOCK_WORDS)))
+
+    def build(rows: pa.Table) -> pa.Table:
+        block = [(name, words(piece)) for name, piece in zip(rows["name"].to_pylist(), rows["piece"].to_pylist())]
+        return pa.table({"automaton": pa.array([pickle.dumps(SuffixAutomaton(block, window))], pa.binary())})
+
+    path = run_dir(spark, "automata")
+    blocks = pieces.select("name", F.array_join("piece", " ").alias("piece"), block.alias("block")).groupBy("block")
+    blocks.applyInArrow(build, "automaton binary").write.option("maxRecordsPerFile", 1).parquet(path)
+    files = spark.read.schema("automaton binary").parquet(path).inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return [file.rsplit("/", 1)[1] for file in files]
 
 
 def find_overlaps(
@@ -159,29 +182,36 @@ def find_overlaps(
     ``items`` are the sorted distinct ids.  Null texts have no words; items without words match
     nothing; items with a null id leak too, but cannot be named.
     """
-    spark = docs.sparkSession
-    out = docs.withColumn(overlap, F.lit(None).cast(OVERLAP))
-    for k, block in enumerate(_item_blocks(benchmark, item_id, item_text)):
-        if k:  # one automaton at a time in the workers' memory
-            out = cut_lineage(out)
-        shared = spark.sparkContext.broadcast(SuffixAutomaton(block, window))
-        out = out.withColumn(overlap, _overlap(shared)(F.col(text).cast("string"), F.col(overlap)))
-    return out
+    files = _stored_automata(benchmark, item_id, item_text, window)
+    return docs.withColumn(overlap, _overlap(files, window)(F.col(text).cast("string")))
+
 
+def _overlap(files: list[str], window: int):
+    held: dict[str, list[SuffixAutomaton]] = {}
+
+    def automata() -> Iterator[SuffixAutomaton]:
+        if not files:
+            yield SuffixAutomaton([], window)
+        for file in files:
+            if file not in held:
+                held.clear()  # one automaton at a time in the worker's memory
+                held[file] = [pickle.loads(a.as_py()) for a in pq.read_table(SparkFiles.get(file))["automaton"]]
+            yield from held[file]
 
-def _overlap(automaton):
     @F.arrow_udf(OVERLAP)
-    def found(texts: pa.Array, before: pa.Array) -> pa.Array:
-        rows = []
-        for text, known in zip(texts, before):
-            split = words(text.as_py())
-            spans, names = automaton.value.overlap(split)
-            if known.is_valid:
-                known = known.as_py()
-                spans = merged(spans + [(s["first"], s["end"]) for s in known["spans"]])
-                names.update(known["items"])
-            rows.append((len(split), spans, sorted(names - {None})))
-        return pa.array([{"n_words": n, "spans": [{"first": a, "end": b} for a, b in s], "items": i} for n, s, i in rows], _ARROW)
+    def found(texts: pa.Array) -> pa.Array:
+        sizes, spans, names = [0] * len(texts), [[] for _ in texts], [set() for _ in texts]
+        for automaton in automata():
+            for i, text in enumerate(texts):
+                split = words(text.as_py())
+                leaked, items = automaton.overlap(split)
+                sizes[i] = len(split)
+                spans[i] += leaked
+                names[i] |= items
+        rows = zip(sizes, map(merged, spans), names)
+        return pa.array(
+            [{"n_words": n, "spans": [{"first": a, "end": b} for a, b in s], "items": sorted(i - {None})} for n, s, i in rows], _ARROW
+        )
 
     return found.asNondeterministic()  # else Spark runs it again inside whatever uses its column
 

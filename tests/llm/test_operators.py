@@ -61,7 +61,7 @@ def test_components_of_random_graphs(spark):
 
 
 def test_passages_are_cut_and_leaked_documents_dropped(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 5)  # an automaton per item
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 5)  # many small automata
     leak, other = (" ".join(f"{c}{i}" for i in range(12)) for c in "ab")
     clean = " ".join(f"c{i}" for i in range(40))
     docs = spark.createDataFrame([(1, clean), (2, f"{clean} {leak.upper()}, {clean}"), (3, leak), (4, None), (5, f"{clean}\n{other}!")], "doc_id long, text string")
@@ -70,6 +70,37 @@ def test_passages_are_cut_and_leaked_documents_dropped(spark, monkeypatch):
     assert kept == {1: clean, 2: f"{clean} , {clean}", 4: None, 5: f"{clean}\n!"}
 
 
+def test_leaks_do_not_depend_on_how_items_are_split(spark, monkeypatch):
+    draw = random.Random(6)
+
+    def text(size):
+        return " ".join(draw.choice("abc") for _ in range(size))
+
+    # Made-up texts of three different words, so that runs occur in many items; with a very long, a short, an empty and a repeated item.
+    items = [(f"i{k}", text(draw.randrange(2, 40))) for k in range(8)] + [("long", text(400)), ("short", "a b"), ("none", "."), (None, "c c c c"), ("null", None)]
+    docs = [text(draw.randrange(0, 80)) for _ in range(60)] + [None]
+    want = []
+    for doc in docs:
+        doc = (doc or "").split()
+        hit, names = set(), set()
+        for name, item in items:
+            item = (item or "").replace(".", "").split()
+            size = min(len(item), 6)
+            windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)} if size else set()
+            for i in range(len(doc) - size + 1):
+                if tuple(doc[i : i + size]) in windows:
+                    hit.update(range(i, i + size))
+                    names.add(name)
+        want.append((len(doc), len(hit), sorted(names - {None})))
+    documents = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items + items[:3], "item_id string, text string")
+    for size in (20, 150, 100_000):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", size)
+        found = decontamination.find_overlaps(documents, benchmark, window=6).orderBy("doc_id")
+        got = found.select("overlap.n_words", decontamination.leaked_words(F.col("overlap")), "overlap.items").collect()
+        assert [tuple(r) for r in got] == want
+
+
 def test_notices_with_a_changed_word_are_found(spark):
     texts = ["Licensed under the Apache License, Version 2.0", "licensed under the apache software license version 2 0", "the apache license", None]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
