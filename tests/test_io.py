@@ -12,7 +12,7 @@ from reachlytics.plans import jobs
 from reachlytics.plans.report import campaign_report, report_lines
 from reachlytics.schema import LOG_COLUMNS, LOG_HEADER
 from reachlytics.sources import sinks
-from reachlytics.sources.tables import read_deployments_catalog, read_deployments_csv, read_deployments_table, read_partition
+from reachlytics.sources.tables import read_deployments_catalog, read_deployments_csv, read_deployments_table, read_partition, read_table
 
 from .oracle import rows_of
 
@@ -84,7 +84,6 @@ def test_report_job_writes_and_reruns(spark, sf001, tmp_path):
 
 def test_outcome_merge_in_place_is_idempotent(spark, sf001, tmp_path):
     from reachlytics.plans.maintenance import merge_outcome_updates
-    from reachlytics.sources.tables import read_table
 
     updates = read_table(spark, sf001, "outcome_updates")
     log = read_deployments_table(spark, sf001)
@@ -116,3 +115,13 @@ def test_jobs_run_on_a_csv_export_and_a_catalog_table(spark, sf001, tmp_path):
     by_rows = monthly_trends(log).agg(F.sum("deployments")).first()[0]
     by_ids = monthly_trends(log.withColumn("tactic_id", F.expr("IF(client_id < 'C001', NULL, tactic_id)")), count="ids").agg(F.sum("deployments")).first()[0]
     assert by_rows == log.count() and by_ids == log.where("tactic_id IS NOT NULL AND NOT coalesce(client_id < 'C001', false)").count()
+
+
+def test_tables_are_scanned_in_small_tasks(spark, sf001):
+    split = "spark.sql.files.maxPartitionBytes"
+    session, own = spark.newSession(), spark.newSession()
+    own.conf.set(split, "1m")
+    for s in (session, own):
+        assert read_table(s, sf001, "deployments").count() > 0
+    assert int(session.conf.get(split).rstrip("b")) == 16 << 20
+    assert own.conf.get(split) in ("1m", f"{1 << 20}b")
