@@ -9,9 +9,10 @@ from reachlytics.operators import campaigns as camp
 from reachlytics.operators import frequency as fq
 from reachlytics.operators import partitions as part
 from reachlytics.operators.period import analysis_window
+from reachlytics.operators.quality import apply_outcome_updates
 from reachlytics.plans import jobs
 from reachlytics.sources.sinks import write_bucketed
-from reachlytics.sources.tables import read_deployments_catalog, read_deployments_table
+from reachlytics.sources.tables import read_deployments_catalog, read_deployments_table, read_table
 
 from .oracle import rows_of
 
@@ -134,3 +135,15 @@ def test_segment_analyses_join_no_single_contacts(spark, sf001):
     for job in (jobs.revenue_by_segment_month, jobs.segment_response_by_channel):
         before_join = plan_text(job(spark, sf001)).split("Join")
         assert all("FileScan" not in side or "HashAggregate" in side for side in before_join[1:])
+
+
+def test_corrections_shuffle_the_log_once(spark, sf001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        merged = apply_outcome_updates(read_deployments_table(spark, sf001), read_table(spark, sf001, "outcome_updates"))
+        # The rows with an id, their corrections, and the rows without an id.
+        assert plan_text(merged).count("Exchange hashpartitioning") == 3
+    finally:
+        spark.conf.set(threshold, before)
