@@ -9,7 +9,7 @@ from reachlytics.operators import campaigns as camp
 from reachlytics.operators import frequency as fq
 from reachlytics.operators import partitions as part
 from reachlytics.operators.period import analysis_window
-from reachlytics.operators.quality import apply_outcome_updates, clean_deployments
+from reachlytics.operators.quality import apply_outcome_updates, clean_and_correct, clean_deployments
 from reachlytics.plans import jobs
 from reachlytics.sources.sinks import write_bucketed
 from reachlytics.sources.tables import read_deployments_catalog, read_deployments_table, read_table
@@ -152,3 +152,9 @@ def test_corrections_shuffle_the_log_once(spark, sf001):
 def test_cleaning_shuffles_the_log_once(spark, sf001):
     # One shuffle for the rows with an id and one for those without.
     assert plan_text(clean_deployments(read_deployments_table(spark, sf001))).count("Exchange hashpartitioning") == 2
+
+
+def test_cleaning_and_correcting_share_one_shuffle(spark, sf001):
+    # The log as in cleaning alone; the corrections have a shuffle of their own.
+    merged = clean_and_correct(read_deployments_table(spark, sf001), read_table(spark, sf001, "outcome_updates"))
+    assert plan_text(merged).count("Exchange hashpartitioning") == 3
