@@ -103,7 +103,7 @@ def creative_comparison(contacts: DataFrame) -> DataFrame:
     known = contacts.where(F.col("campaign_id").isNotNull() & F.col("response_flag").isin(0, 1))
     channel = F.upper(F.trim("channel")).alias("_channel")
     cells = known.groupBy("campaign_id", "creative_id", channel).agg(F.count(F.lit(1)).alias("_n"), F.sum("response_flag").alias("_r"))
-    usual = known.groupBy("campaign_id", channel).agg(F.avg("response_flag").alias("_rate"))
+    usual = cells.groupBy("campaign_id", "_channel").agg((F.sum("_r") / F.sum("_n")).alias("_rate"))
     same = (F.col("c.campaign_id") == F.col("u.campaign_id")) & F.col("c._channel").eqNullSafe(F.col("u._channel"))
     return cells.alias("c").join(usual.alias("u"), same).groupBy("c.campaign_id", "creative_id").agg(
         F.sum("_n").alias("contacts"), F.sum("_r").alias("responses"), F.sum(F.col("_n") * F.col("_rate")).alias("expected_responses")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reachlytics.operators import campaigns as camp
 from reachlytics.operators import frequency as fq
 from reachlytics.operators import partitions as part
+from reachlytics.operators.effects import creative_comparison
 from reachlytics.operators.period import analysis_window
 from reachlytics.operators.quality import apply_outcome_updates, clean_and_correct, clean_deployments
 from reachlytics.plans import jobs
@@ -158,3 +159,9 @@ def test_cleaning_and_correcting_share_one_shuffle(spark, sf001):
     # The log as in cleaning alone; the corrections have a shuffle of their own.
     merged = clean_and_correct(read_deployments_table(spark, sf001), read_table(spark, sf001, "outcome_updates"))
     assert plan_text(merged).count("Exchange hashpartitioning") == 3
+
+
+def test_creatives_and_their_campaigns_share_one_count(spark, sf001):
+    compared = creative_comparison(clean_deployments(read_deployments_table(spark, sf001)))
+    compared.collect()
+    assert "ReusedExchange" in plan_text(compared)
