@@ -149,6 +149,12 @@ def test_clean_keeps_latest_versions(spark):
     assert q.clean_deployments(out).count() == out.count()
 
 
+def test_clean_keeps_one_of_two_zero_amounts(spark):
+    day, t0 = D(2025, 1, 1), dt.datetime(2025, 1, 1)
+    out = q.clean_deployments(_dep(spark, [_d("a", "C1", day, 0, t0, -0.0), _d("a", "C1", day, 0, t0, 0.0), _d("b", "C1", day, 0, t0, -0.0)]))
+    assert sorted((r.tactic_id, str(r.revenue)) for r in out.collect()) == [("a", "0.0"), ("b", "0.0")]
+
+
 def test_outcome_updates_latest_wins(spark):
     t = dt.datetime(2025, 1, 1)
     dep = _dep(spark, [_d("a", "C1", D(2025, 1, 1), 0, t), _d("b", "C2", D(2025, 1, 1), 0, t, 5.0)])
