@@ -125,3 +125,13 @@ def test_tables_are_scanned_in_small_tasks(spark, sf001):
         assert read_table(s, sf001, "deployments").count() > 0
     assert int(session.conf.get(split).rstrip("b")) == 16 << 20
     assert own.conf.get(split) in ("1m", f"{1 << 20}b")
+
+
+def test_shuffled_rows_are_fetched_in_small_tasks(spark, sf001):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session, own = spark.newSession(), spark.newSession()
+    own.conf.set(size, "2m")
+    for s in (session, own):
+        assert read_table(s, sf001, "deployments").groupBy("client_id").count().count() > 0
+    assert int(session.conf.get(size).rstrip("b")) == 8 << 20
+    assert own.conf.get(size) in ("2m", f"{2 << 20}b")
